@@ -1,0 +1,70 @@
+"""A plain-Python statement of the advice parsing rules, used to check the
+Spark implementation line by line."""
+
+import json
+import re
+
+WS = r"[\s\x1c-\x1f]"
+BREAKS = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x85\u2028\u2029]"
+RULES = [(1, ["1."], ["personnes exposées"]), (2, ["2."], ["entreprises"]),
+         (3, ["3."], ["postes à préserver", "postes a preserver"])]
+
+
+def strip(s):
+    return re.sub(rf"^{WS}+|{WS}+$", "", s)
+
+
+def clean(text):
+    if text is None:
+        return None
+    for token in ["#", "**", "|", "---"]:
+        text = text.replace(token, "")
+    text = re.sub(r"\n{3,}", "\n\n", text)
+    return strip(text)
+
+
+def lines(text):
+    cleaned = clean(text)
+    if not cleaned:
+        return []
+    return [p for p in (strip(x) for x in re.split(BREAKS, cleaned)) if p]
+
+
+def header(line):
+    low = line.lower()
+    for no, prefixes, phrases in RULES:
+        if any(low.startswith(p) for p in prefixes) or any(p in low for p in phrases):
+            return no
+    return 0
+
+
+def items(text):
+    """(line_no, section_no, item_no, item, job, advice) for each item."""
+    out, section, counters = [], 0, {}
+    for i, line in enumerate(lines(text), start=1):
+        code = header(line)
+        if code:
+            section = code
+            continue
+        if not section:
+            continue
+        item = re.sub(rf"^\d+\.{WS}*", "", line)
+        item = re.sub(rf"^-+{WS}*", "", item)
+        item = strip(item)
+        if ":" not in item:
+            continue
+        counters[section] = counters.get(section, 0) + 1
+        job, advice = item.split(":", 1)
+        out.append((i, section, counters[section], item, strip(job), strip(advice)))
+    return out
+
+
+def file_text(content):
+    try:
+        doc = json.loads(content)
+    except (TypeError, ValueError):
+        return None
+    if not isinstance(doc, dict):
+        return None
+    value = doc.get("recommendations")
+    return "" if value is None else value
