@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from occurisk import schema as S
 from occurisk.functions.text import col_of
 
-# A plain decimal number, optionally signed, with an optional exponent,
-# surrounded by optional white space. Only group 1 is parsed.
-NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-NAN_PATTERN = r"^\s*[nN][aA][nN]\s*$"
+# Characters a plain decimal number may hold (digits, point, sign, exponent
+# mark) plus the white space allowed around it. Casting does the rest.
+NUMBER_CHARS = "0123456789.+-eE \t\n\r\x0b\x0c"
 
 INT_MIN = -2147483648.0
 INT_MAX = 2147483647.0
@@ -20,13 +19,19 @@ INT_MAX = 2147483647.0
 
 def parse_double(c: str | Column) -> Column:
     """Parse landed text to double. Accepts sign, decimals and exponent form
-    and 'NaN' in any case; everything else (empty, 'n/a', '0,5', '$72000',
-    '64k', ...) gives NULL, never an error, whatever the ANSI setting."""
+    with white space around, and 'NaN' in any case; everything else (empty,
+    'n/a', '0,5', '$72000', '64k', '0.5d', 'Infinity', ...) gives NULL,
+    never an error, whatever the ANSI setting.
+
+    A character check (`translate`, no regex) keeps out forms that the
+    double cast would accept beyond plain decimals (type suffixes, hex
+    floats, infinities); `try_cast` then validates the structure."""
     text = col_of(c).cast("string")
-    number = F.regexp_extract(text, NUMBER_PATTERN, 1)
+    plain = F.translate(text, NUMBER_CHARS, "") == F.lit("")
+    is_nan = F.lower(F.trim(text)) == F.lit("nan")
     return (
-        F.when(text.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(number != "", number.cast("double"))
+        F.when(is_nan, F.lit(float("nan")))
+        .when(plain, text.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
 

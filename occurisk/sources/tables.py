@@ -12,7 +12,19 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` from `data_dir` (Parquet, with column pruning and
     filter pushdown left to the scan)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark, spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer splits than the session has task
+    slots (a small file of one row group, say) over all slots with a
+    round-robin repartition. Inputs that already split widely, as large
+    tables do, are returned untouched, so this never adds a shuffle at
+    scale."""
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
 def job_records(spark: SparkSession, data_dir: str) -> DataFrame:

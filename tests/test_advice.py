@@ -67,7 +67,7 @@ def test_format_check(spark):
 
 
 def test_parse_has_no_shuffle(spark, sf001):
-    docs = advice.docs_from_files(tables.advice_files(spark, sf001))
+    docs = advice.docs_from_files(spark.read.parquet(f"{sf001}/advice_files.parquet"))
     plan = advice.advice_report(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

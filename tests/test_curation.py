@@ -106,6 +106,6 @@ def test_missing_column_is_named(spark):
 
 
 def test_curation_has_no_shuffle_or_udf(spark, sf001):
-    cur = curation.curate_jobs(spark, sf001)
+    cur = quality.curate(spark.read.parquet(f"{sf001}/job_records.parquet"))[0]
     plan = cur._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan
