@@ -55,8 +55,8 @@ def start_advice_items(spark: SparkSession, files_dir: str, out_dir: str, checkp
 
 def current_items(spark: SparkSession, out_dir: str) -> DataFrame:
     """The items table: for each path, the items of its newest file."""
-    log = common.read_batches(spark, f"{out_dir}/items", T._parse_datatype_string(LOG_SCHEMA))
-    seen = common.read_batches(spark, f"{out_dir}/versions", T._parse_datatype_string(VERSIONS_SCHEMA))
+    log = common.read_batches(spark, f"{out_dir}/items", T.DataType.fromDDL(LOG_SCHEMA))
+    seen = common.read_batches(spark, f"{out_dir}/versions", T.DataType.fromDDL(VERSIONS_SCHEMA))
     newest = advice.latest_files(seen.withColumn("run_id", F.lit(None).cast("long"))).select(
         "path", "written_at", "file_id")
     current = log.join(newest, ["path", "written_at", "file_id"], "left_semi")

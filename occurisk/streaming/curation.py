@@ -71,7 +71,7 @@ def start_run_metrics(spark: SparkSession, landing_dir: str, out_dir: str, check
 def run_metrics_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest counts of every landing day, graded as a curation run."""
     from pyspark.sql import types as T
-    schema = T._parse_datatype_string(METRICS_SCHEMA)
+    schema = T.DataType.fromDDL(METRICS_SCHEMA)
     updates = common.read_batches(spark, f"{out_dir}/metrics", schema)
     latest = updates.groupBy("landing_day").agg(
         F.max_by(F.struct(*[c for c in schema.names if c != "landing_day"]), common.BATCH_COL).alias("m"))
@@ -118,12 +118,12 @@ def start_domain_risk_daily(spark: SparkSession, landing_dir: str, out_dir: str,
 
 def domain_risk_daily_output(spark: SparkSession, out_dir: str) -> DataFrame:
     from pyspark.sql import types as T
-    parts = common.read_batches(spark, f"{out_dir}/daily", T._parse_datatype_string(DAILY_SCHEMA))
+    parts = common.read_batches(spark, f"{out_dir}/daily", T.DataType.fromDDL(DAILY_SCHEMA))
     return parts.groupBy("survey_day", S.DOMAIN).agg(
         F.sum("rows").alias("rows"), (F.sum("risk_sum") / F.sum("rows")).alias("mean_risk_pct"))
 
 
 def late_rows_output(spark: SparkSession, out_dir: str) -> DataFrame:
     from pyspark.sql import types as T
-    parts = common.read_batches(spark, f"{out_dir}/late", T._parse_datatype_string(LATE_SCHEMA))
+    parts = common.read_batches(spark, f"{out_dir}/late", T.DataType.fromDDL(LATE_SCHEMA))
     return parts.groupBy("landing_day").agg(F.sum("late_rows").alias("late_rows"))
