@@ -3,9 +3,10 @@ folder where jobs put checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,15 +40,31 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings.
 
     Jobs that cut lineage or keep streaming state write beneath it; it must
-    be on storage every executor can reach. Raises when unset."""
-    value = spark.conf.get(CHECKPOINT_KEY, None)
+    be on storage every executor can reach. A session with a local master may
+    leave it unset and gets a fresh temporary folder; on a cluster an unset
+    folder is an error."""
+    value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write `df` as a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage, so a lost executor costs no recomputation, and it
+    gives the planner the table's true size, so that a later join broadcasts
+    it only when it is small enough."""
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.options(**options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
