@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from occurisk.llm import mixing, quality, url_filter
+from occurisk.llm import byte_bpe, language_id, mixing, quality, url_filter
 from occurisk.sources import tables
 
 URL_RULES = [
@@ -33,3 +33,23 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the URL filter for each page."""
     return url_filter.judge_urls(tables.load(spark, data_dir, "pages"), URL_RULES)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from three quarters of them."""
+    docs = tables.load(spark, data_dir, "documents")
+    apart = language_id.held_out(F.col("doc_id"))
+    profiles = language_id.learn(docs.filter(~apart))
+    return language_id.identify(docs.select("doc_id", "text"), profiles, keep=["doc_id"]).select(
+        "doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the bytes
+    they decode to."""
+    ranks = byte_bpe.load_ranks()
+    encoded = byte_bpe.encode(tables.load(spark, data_dir, "documents"), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
