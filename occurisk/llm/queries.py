@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from occurisk.llm import byte_bpe, language_id, mixing, quality, url_filter
+from occurisk.llm import byte_bpe, language_id, mixing, quality, url_filter, vector_search, warc
+from occurisk.session import work_dir
 from occurisk.sources import tables
 
 URL_RULES = [
@@ -53,3 +54,17 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors, by inner product, of every fiftieth."""
+    rows = tables.load(spark, data_dir, "embeddings").filter(vector_search.usable(F.col("embedding")))
+    vectors = rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector_search.scaled(F.col("embedding")).alias("vector"))
+    return vector_search.search(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back."""
+    folder = work_dir(spark, "archives")
+    warc.write(tables.load(spark, data_dir, "pages"), folder)
+    return warc.read(spark, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
