@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from occurisk.llm import byte_bpe, language_id, mixing, quality, url_filter, vector_search, warc
+from occurisk.llm import byte_bpe, language_id, mixing, near_duplicates, quality, url_filter, vector_search, warc
 from occurisk.session import work_dir
 from occurisk.sources import tables
 
@@ -68,3 +68,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "archives")
     warc.write(tables.load(spark, data_dir, "pages"), folder)
     return warc.read(spark, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and group of each document; three-word shingles that
+    agree to nine tenths link two documents."""
+    return near_duplicates.link(tables.load(spark, data_dir, "documents"), size=3, percent=90)
