@@ -29,7 +29,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from occurisk.llm.packing import gather, pack, squeeze, stretch, unpack
+from occurisk.llm.packing import gather, pack, squeeze, stretch, text_blocks, typed_rows, unpack
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHOLE = r"(?s:.+)"  # a pre-token is encoded as one piece
@@ -45,23 +45,6 @@ def load_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.Table]:
-    """Rows in tables of about `block_chars` characters of text."""
-    held, chars = [], 0
-    for batch in batches:
-        sizes = np.array([len(x.as_buffer()) if x.is_valid else 0 for x in batch.column("text")], np.int64)
-        start = 0
-        for end in range(1, len(sizes) + 1):
-            chars += int(sizes[end - 1])
-            if chars >= block_chars:
-                yield pa.Table.from_batches([*held, batch.slice(start, end - start)])
-                held, chars, start = [], 0, end
-        if start < len(sizes):
-            held.append(batch.slice(start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc_id",), block_chars: int = 16_000_000) -> DataFrame:
     """The columns `keep` and ids, the token ids of each row's `text`."""
     spark = docs.sparkSession
@@ -74,7 +57,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = regex.compile(PATTERN)
-        for n, block in enumerate(_blocks(batches, block_chars)):
+        for n, block in enumerate(text_blocks(batches, block_chars)):
             number = (TaskContext.get().partitionId() << 32) + n
             slots: dict[str, int] = {}
             texts = [np.array([slots.setdefault(w, len(slots)) for w in pieces.findall(x.as_py() or "")], np.uint32)
@@ -85,7 +68,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
             carried = {c: block.column(c).combine_chunks() for c in block.column_names if c != "text"}
             types = pa.schema({**PARTS_ARROW, **{c: column.type for c, column in carried.items()}})
             rows = len(texts)
-            yield _rows(types, rows, _block=pa.array([number] * rows, pa.int64()),
+            yield typed_rows(types, rows, _block=pa.array([number] * rows, pa.int64()),
                         _bucket=pa.array(np.arange(rows) % buckets, pa.int32()),
                         _texts=pa.array([pack(place[t]) for t in texts], pa.binary()),
                         **carried)
@@ -94,7 +77,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
             order = np.argsort(of, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(of[order])) + 1) if words else []:
                 mine = [words[i] for i in part]
-                yield _rows(types, 1, _block=pa.array([number], pa.int64()), _bucket=pa.array([int(of[part[0]])], pa.int32()),
+                yield typed_rows(types, 1, _block=pa.array([number], pa.int64()), _bucket=pa.array([int(of[part[0]])], pa.int32()),
                             _slots=pa.array([pack(place[part])], pa.binary()),
                             _sizes=pa.array([pack(np.array([len(w) for w in mine], np.uint32))], pa.binary()),
                             _data=pa.array([squeeze(b"".join(mine))], pa.binary()))
@@ -142,11 +125,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
     )
 
 
-def _rows(types: pa.Schema, count: int, **columns: pa.Array) -> pa.RecordBatch:
-    """A batch with these columns, and NULL in the others of `types`."""
-    return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(count, f.type) for f in types], schema=types)
-
-
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """`encoded` with decoded, the bytes that its `ids` stand for."""
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)

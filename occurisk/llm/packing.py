@@ -1,8 +1,10 @@
-"""Small binary forms for arrays that travel between tasks, and lookups in
-arrays of runs."""
+"""Blocks of texts, small binary forms for the arrays that travel between
+tasks, and lookups in arrays of runs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -39,3 +41,25 @@ def gather(flat: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.nd
     sizes = (ends - starts)[picks]
     shift = starts[picks] - (np.cumsum(sizes) - sizes)
     return flat[np.arange(sizes.sum()) + np.repeat(shift, sizes)], sizes
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.Table]:
+    """Rows in tables of about `block_chars` characters of text."""
+    held, chars = [], 0
+    for batch in batches:
+        sizes = np.array([len(x.as_buffer()) if x.is_valid else 0 for x in batch.column("text")], np.int64)
+        start = 0
+        for end in range(1, len(sizes) + 1):
+            chars += int(sizes[end - 1])
+            if chars >= block_chars:
+                yield pa.Table.from_batches([*held, batch.slice(start, end - start)])
+                held, chars, start = [], 0, end
+        if start < len(sizes):
+            held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def typed_rows(types: pa.Schema, count: int, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch with these columns, and NULL in the others of `types`."""
+    return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(count, f.type) for f in types], schema=types)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from occurisk.llm import byte_bpe, language_id, mixing, near_duplicates, quality, url_filter, vector_search, warc
+from occurisk.llm import byte_bpe, interpolated_lm, language_id, mixing, near_duplicates, quality, url_filter, vector_search, warc
 from occurisk.session import work_dir
 from occurisk.sources import tables
 
@@ -74,3 +74,9 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and group of each document; three-word shingles that
     agree to nine tenths link two documents."""
     return near_duplicates.link(tables.load(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document, learned from six sevenths of them."""
+    docs = tables.load(spark, data_dir, "documents")
+    return interpolated_lm.score(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
