@@ -21,8 +21,7 @@ and at last each set outside the largest component, so that no link is lost.
 
 Odd rows: a text that is NULL or has no word has an empty set and links with
 nothing. Fewer words than a shingle needs count as one shingle. Rows without an
-id are compared too, but name no component. Repeated rows fall into one
-component. An empty table gives an empty result.
+id link with equal texts only. Repeated rows fall into one component. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -39,6 +38,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window as W, functions as F
 
 from occurisk.llm.graph import components
+from occurisk.llm.membership import with_keys, without_keys
 from occurisk.session import saved
 
 SETS = "doc_id long, n_shingles long, set_id long, segments array<long>"
@@ -179,15 +179,15 @@ def _search_block(size: int, percent: int):
     come from elsewhere and are compared with the block's own. Without any, the
     block's own sets are queried until those left belong together."""
     def search(block: pa.Table) -> pa.Table:
-        rows = {(asks, i): (text, of) for i, text, of, asks in zip(*(block[c].to_pylist() for c in ("set_id", "text", "component", "asks")))}
+        shingles = list(shingle_sets(block["text"].to_pylist(), size))
+        named = zip(*(block[c].to_pylist() for c in ("asks", "set_id", "component")), shingles)
+        rows = {(asks, i): (of, s.tolist()) for asks, i, of, s in named if set_id(s) == i}  # an id may have other texts too
         keys = sorted(rows)  # own sets come first
-        own = sum(not asks for asks, _ in keys)
-        sets = [s.tolist() for s in shingle_sets([rows[k][0] for k in keys], size)]
-        ids = [set_id(np.array(s, np.uint64)) for s in sets]
+        ids, sets, own = [i for _, i in keys], [rows[k][1] for k in keys], sum(not asks for asks, _ in keys)
         lists, parent, links = Lists(sets[:own], percent), list(range(len(keys))), []
         first = {}
         for i, k in enumerate(keys):  # what earlier steps have joined
-            parent[_root(parent, i)] = _root(parent, first.setdefault(rows[k][1], i))
+            parent[_root(parent, i)] = _root(parent, first.setdefault(rows[k][0], i))
 
         def query(i: int) -> None:
             for j in lists.search(sets[i], lambda j: _root(parent, j) == _root(parent, i)):
@@ -223,7 +223,7 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, block_
     sizes = hoods.groupBy("hood").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("parts"))
     members = saved(hoods.join(sizes, "hood").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")), "neighbourhoods")
     holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id")
-    texts = docs.select("doc_id", "text").join(saved(holders, "holders"), "doc_id")
+    texts = with_keys(docs.select("doc_id", "text"), saved(holders, "holders"), "doc_id")
     large = members.filter("parts > 1")
     several = not large.isEmpty()
     if several:
@@ -276,6 +276,6 @@ def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     linked = saved(link(docs, size, percent), "near-duplicates")
     gone = saved(linked.filter("doc_id != component_id").select("doc_id").distinct(), "removed-documents")
     repeated = saved(linked.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(gone, "doc_id", "left_anti")
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    kept = without_keys(docs, gone, "doc_id")
+    once = with_keys(kept, repeated, "doc_id").dropDuplicates(["doc_id"])
+    return without_keys(kept, repeated, "doc_id").unionByName(once)

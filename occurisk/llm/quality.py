@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from occurisk.llm.membership import without_keys
 from occurisk.llm.words import (SPACES, UPPER, WORD, count_chars, text_or_empty, without,
                                 word_list)
 from occurisk.session import saved
@@ -124,4 +125,4 @@ def keep_good(docs: DataFrame, **options) -> DataFrame:
     key = F.xxhash64("doc_id", "lang", "source", "text")
     keyed = without(docs, "_row").withColumn("_row", key)
     rejected = judge(keyed, **options).filter(~F.col("kept")).select("_row").distinct()
-    return keyed.join(saved(rejected, "quality-rejected"), "_row", "left_anti").drop("_row")
+    return without_keys(keyed, saved(rejected, "quality-rejected"), "_row").drop("_row")
