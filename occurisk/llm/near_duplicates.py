@@ -6,8 +6,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 1. Equal sets become one. Each set is cut into segments by hash, one more than
    two linked sets can differ in, so linked sets share a whole segment. Sets
    that share one are neighbours, and only connected neighbours can link. A
-   segment holds several shingles, so a passage common to many documents does
-   not make them neighbours.
+   segment holds several shingles, and shingles that many texts of a sample
+   share are left out of it where enough others remain, so a common passage
+   does not make documents neighbours. The sample affects speed alone: linked
+   sets share a segment whatever is left out.
 2. Within a neighbourhood a T-occurrence search finds the links. An inverted
    list holds the sets with a shingle. DivideSkip merges a query's short lists
    with a heap and probes the long ones by bisection for the sets that came up,
@@ -80,12 +82,13 @@ class Segments:
     `apart` shingles, so of apart + spare + 1 segments more than `spare` agree.
     As long as one of the two sets has no more than `spare` empty segments, an
     agreeing one has content. A set with more of them is cut once more, another
-    way, and so on until it has fewer; two such sets meet there."""
+    way, and so on until it has fewer; two such sets meet there. The first cuts
+    leave out the sorted hashes in `common`."""
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, common: np.ndarray = np.empty(0, np.uint64)):
         if not 70 <= percent <= 100:
             raise ValueError("percent must be from 70 to 100; sets less alike share no whole segment")
-        self.percent, self.first = percent, [1]
+        self.percent, self.first, self.common = percent, [1], common
 
     def class_of(self, size: int) -> int:
         while self.first[-1] <= size:
@@ -103,26 +106,45 @@ class Segments:
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
         size = len(shingles)
-        found = [np.empty(0, np.uint64)]
+        found, rest = [np.empty(0, np.uint64)], shingles
+        if len(self.common) and size:
+            near = self.common[np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)]
+            rest = shingles[near != shingles]
         for group in range(self.class_of(size), self.class_of(size * 100 // self.percent) + 1) if size else ():
             apart = 2 * (self.first[group + 1] - 1) * (100 - self.percent) // (100 + self.percent)
             count, cut = self.count(group, apart), 0
             spare = count - apart - 1
             while True:
-                turned = np.sort(_mixed(shingles + np.uint64(cut))) if cut else shingles
+                used = rest if cut < 2 else shingles
+                turned = np.sort(_mixed(used + np.uint64(cut))) if cut else used
                 segment = ((turned >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-                starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
+                starts = np.flatnonzero(np.concatenate(([True] * bool(len(segment)), segment[1:] != segment[:-1])))
                 label = np.uint64((group << 40) + (cut << 32)) + segment[starts]
-                found.append(_mixed(np.add.reduceat(_mixed(turned), starts) + _mixed(label * MIX)))
+                if len(starts):
+                    found.append(_mixed(np.add.reduceat(_mixed(turned), starts) + _mixed(label * MIX)))
                 if count - len(starts) <= spare:
                     break
                 cut += 1
         return np.concatenate(found)
 
 
-def _describe(size: int, percent: int):
+def common_shingles(docs: DataFrame, size: int, sample_docs: int = 10_000, least: int = 5) -> np.ndarray:
+    """Sorted hashes of the shingles that at least `least` of about
+    `sample_docs` documents have. The sample bounds their number."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shingles in shingle_sets(batch.column("text").to_pylist(), size):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.astype(np.int64))], names=["shingle"])
+
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53))
+    sample = docs.filter(draw * docs.count() < sample_docs).select("text").mapInArrow(listed, "shingle long")
+    found = sample.groupBy("shingle").count().filter(F.col("count") >= least).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().astype(np.uint64))
+
+
+def _describe(size: int, percent: int, common: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = Segments(percent)
+        cutter = Segments(percent, common)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
@@ -260,7 +282,7 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, block_sets: int = 10
     text): the size of its set of `size`-word shingles and the smallest id that
     links reach, its own included."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = saved(docs.mapInArrow(_describe(size, percent), SETS), "shingle-sets")
+    sets = saved(docs.mapInArrow(_describe(size, percent, common_shingles(docs, size)), SETS), "shingle-sets")
     full = sets.filter("set_id is not null")
     named = components(find_links(docs, full, size, percent, block_sets)).select(F.col("node").alias("set_id"), "component")
     groups = full.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(named, "set_id", "left")
