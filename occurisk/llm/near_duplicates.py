@@ -163,16 +163,21 @@ def _describe(size: int, percent: int, common: np.ndarray):
 class Lists:
     """Inverted lists of a block's sets, searched with DivideSkip."""
 
-    def __init__(self, sets: list[list[int]], percent: int):
+    def __init__(self, sets: list[np.ndarray], own: int, percent: int):
+        """The first `own` of the sets are listed; the others only ask. What a
+        single set has finds no other, and most shingles are such, so those
+        have no list."""
         self.sizes, self.percent = [len(s) for s in sets], percent
         self.lists: dict[int, list[int]] = defaultdict(list)
-        for i, shingles in enumerate(sets):
-            for x in shingles:
+        shingles, times = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+        shared = shingles[times > 1]
+        for i, mine in enumerate(sets[:own]):
+            for x in np.intersect1d(mine, shared, assume_unique=True).tolist():
                 self.lists[x].append(i)
 
-    def search(self, query: list[int], known) -> Iterator[int]:
+    def search(self, query: np.ndarray, known) -> Iterator[int]:
         """Sets similar to `query`, without those for which known(i) holds."""
-        lists = sorted((self.lists.get(x, ()) for x in query), key=len)
+        lists = sorted((self.lists.get(x, ()) for x in query.tolist()), key=len)
         least = -(-self.percent * len(query) // 100)
         short, long = lists[:len(query) - least + 1], lists[len(query) - least + 1:]
         for i, hits in groupby(heapq.merge(*short)):
@@ -203,10 +208,10 @@ def _search_block(size: int, percent: int):
     def search(block: pa.Table) -> pa.Table:
         shingles = list(shingle_sets(block["text"].to_pylist(), size))
         named = zip(*(block[c].to_pylist() for c in ("asks", "set_id", "component")), shingles)
-        rows = {(asks, i): (of, s.tolist()) for asks, i, of, s in named if set_id(s) == i}  # an id may have other texts too
+        rows = {(asks, i): (of, s) for asks, i, of, s in named if set_id(s) == i}  # an id may have other texts too
         keys = sorted(rows)  # own sets come first
         ids, sets, own = [i for _, i in keys], [rows[k][1] for k in keys], sum(not asks for asks, _ in keys)
-        lists, parent, links = Lists(sets[:own], percent), list(range(len(keys))), []
+        lists, parent, links = Lists(sets, own, percent), list(range(len(keys))), []
         first = {}
         for i, k in enumerate(keys):  # what earlier steps have joined
             parent[_root(parent, i)] = _root(parent, first.setdefault(rows[k][0], i))

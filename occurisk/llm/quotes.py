@@ -61,7 +61,7 @@ def link(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def own_text(lines: Column) -> Column:
     """The lines a message adds itself, without attributions of quotes."""
     own = F.filter(lines, lambda x: (x["level"] == 0) & ~x["line"].rlike(ATTRIBUTION))
-    return F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"))
+    return F.btrim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), F.lit(SPACES))
 
 
 def conversations(messages: DataFrame, within: Sequence[str] = (), max_doublings: int = 40) -> DataFrame:
