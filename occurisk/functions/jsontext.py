@@ -1,5 +1,5 @@
 """Column expressions that read JSON bodies: model responses and stored
-advice files. Malformed JSON never raises; it yields NULL."""
+advice files. Text that is not one JSON value never raises; it yields NULL."""
 
 from __future__ import annotations
 
@@ -8,34 +8,39 @@ from pyspark.sql import functions as F
 
 from occurisk.functions.text import col_of
 
-CORRUPT = "_corrupt_record"
-RESPONSE_SCHEMA = f"type string, content array<struct<type: string, text: string>>, {CORRUPT} string"
-ADVICE_FILE_SCHEMA = f"recommendations string, {CORRUPT} string"
 ADVICE_KEY = "recommendations"
 
 
-def parse_json(c: str | Column, schema: str) -> Column:
-    """Parse JSON text into a struct; malformed text sets `_corrupt_record`."""
-    return F.from_json(col_of(c), schema, {"mode": "PERMISSIVE",
-                                           "columnNameOfCorruptRecord": CORRUPT})
+def parse_json(c: str | Column) -> Column:
+    """The JSON value that a text holds, as a variant, or NULL.
 
+    The text is read as the only element of an array, so anything after the
+    value makes it invalid."""
+    whole = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
-def is_valid_json_object(parsed: Column) -> Column:
-    """True for a well-formed JSON object, given the output of `parse_json`."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+def string_at(value: Column, path: str) -> Column:
+    """The string at `path` of a variant; NULL for values of other types."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(value, path, "string"))
+
+
+def has_empty_content(value: Column) -> Column:
+    """Whether the key 'content' holds an empty array."""
+    return F.coalesce(F.size(F.try_variant_get(value, "$.content", "array<variant>")) == 0, F.lit(False))
 
 
 def response_text(body: str | Column) -> Column:
     """Text of the first content block of a model response body; NULL when
-    the body is NULL or malformed, or when content is missing or empty."""
-    parsed = parse_json(body, RESPONSE_SCHEMA)
-    first = F.get(parsed["content"], 0)
-    return F.when(is_valid_json_object(parsed), first["text"])
+    the body is NULL or not valid JSON, or has no such string."""
+    return string_at(parse_json(body), "$.content[0].text")
 
 
 def advice_file_text(content: str | Column) -> Column:
     """Advice text of a stored advice file: the string under
     'recommendations', '' when the key is missing or null, NULL when the file
     is not valid JSON."""
-    parsed = parse_json(content, ADVICE_FILE_SCHEMA)
-    return F.when(is_valid_json_object(parsed), F.coalesce(parsed[ADVICE_KEY], F.lit("")))
+    value = parse_json(content)
+    return F.when(value.isNotNull(), F.coalesce(F.try_variant_get(value, f"$.{ADVICE_KEY}", "string"), F.lit("")))

@@ -11,7 +11,8 @@ from occurisk.functions.text import col_of
 
 # Characters a plain decimal number may hold (digits, point, sign, exponent
 # mark) plus the white space allowed around it. Casting does the rest.
-NUMBER_CHARS = "0123456789.+-eE \t\n\r\x0b\x0c"
+SPACES = " \t\n\r\x0b\x0c"
+NUMBER_CHARS = "0123456789.+-eE" + SPACES
 
 INT_MIN = -2147483648.0
 INT_MAX = 2147483647.0
@@ -19,7 +20,8 @@ INT_MAX = 2147483647.0
 
 def parse_double(c: str | Column) -> Column:
     """Parse landed text to double. Accepts sign, decimals and exponent form
-    with white space around, and 'NaN' in any case; everything else (empty,
+    with white space around, and 'NaN' in any case; a number beyond the range
+    of doubles is infinite, and so out of every range; everything else (empty,
     'n/a', '0,5', '$72000', '64k', '0.5d', 'Infinity', ...) gives NULL,
     never an error, whatever the ANSI setting.
 
@@ -28,7 +30,7 @@ def parse_double(c: str | Column) -> Column:
     floats, infinities); `try_cast` then validates the structure."""
     text = col_of(c).cast("string")
     plain = F.translate(text, NUMBER_CHARS, "") == F.lit("")
-    is_nan = F.lower(F.trim(text)) == F.lit("nan")
+    is_nan = F.lower(F.btrim(text, F.lit(SPACES))) == F.lit("nan")
     return (
         F.when(is_nan, F.lit(float("nan")))
         .when(plain, text.try_cast("double"))

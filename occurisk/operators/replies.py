@@ -32,15 +32,14 @@ def reply_health(replies: DataFrame) -> DataFrame:
     """Per run: attempts, usable texts, HTTP errors, timeouts, invalid and
     empty bodies, groups and groups left without text. Two partial
     aggregations: per (run, group), then per run."""
-    parsed = jsontext.parse_json("body", jsontext.RESPONSE_SCHEMA)
-    valid = jsontext.is_valid_json_object(parsed)
+    parsed = jsontext.parse_json("body")
     rows = replies.select(
         "run_id", GROUP_KEY,
         jsontext.response_text("body").isNotNull().alias("has_text"),
         (F.col("status_code").isNotNull() & (F.col("status_code") != 200)).alias("http_error"),
         F.col("status_code").isNull().alias("timeout"),
-        (F.col("body").isNotNull() & ~F.coalesce(valid, F.lit(False))).alias("invalid_json"),
-        (F.coalesce(valid, F.lit(False)) & (F.size(parsed["content"]) == 0)).alias("empty_content"))
+        (F.col("body").isNotNull() & parsed.isNull()).alias("invalid_json"),
+        jsontext.has_empty_content(parsed).alias("empty_content"))
     per_group = rows.groupBy("run_id", GROUP_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if("has_text").alias("with_text"),

@@ -1,9 +1,9 @@
 """Stored advice documents as JSON files.
 
 Each stored file is one JSON object, usually indented over many lines, whose
-key 'recommendations' holds the advice text. Files are read in multi-line
-mode (one document per file) with a corrupt-record column, so a malformed
-file yields NULL text instead of failing the job."""
+key 'recommendations' holds the advice text. Files are read whole and parsed as
+a column, so a malformed or empty file yields NULL text instead of failing the
+job or vanishing."""
 
 from __future__ import annotations
 
@@ -21,11 +21,7 @@ def read_advice_docs(spark: SparkSession, folder: str) -> DataFrame:
     'recommendations' text ('' for a missing key or null value, NULL for a
     file that is not valid JSON). A missing folder gives no rows."""
     try:
-        raw = (spark.read.schema(jsontext.ADVICE_FILE_SCHEMA)
-               .option("multiLine", True).option("recursiveFileLookup", True)
-               .option("mode", "PERMISSIVE")
-               .option("columnNameOfCorruptRecord", jsontext.CORRUPT)
-               .json(folder))
+        raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
         raw = raw.select("*", F.col("_metadata.file_path").alias("_file"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -35,9 +31,7 @@ def read_advice_docs(spark: SparkSession, folder: str) -> DataFrame:
     local = F.regexp_replace(decoded, SCHEME_PATTERN, "")
     root = _path_part(folder)
     relative = F.when(local.startswith(root), F.substring(local, len(root) + 1, 1 << 30)).otherwise(local)
-    valid = F.col(jsontext.CORRUPT).isNull()
-    text = F.when(valid, F.coalesce(F.col(jsontext.ADVICE_KEY), F.lit("")))
-    return raw.select(relative.alias("path"), text.alias("recommendations"))
+    return raw.select(relative.alias("path"), jsontext.advice_file_text(F.col("content").cast("string")).alias("recommendations"))
 
 
 SCHEME_PATTERN = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
