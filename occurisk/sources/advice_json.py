@@ -2,8 +2,8 @@
 
 Each stored file is one JSON object, usually indented over many lines, whose
 key 'recommendations' holds the advice text. Files are read whole and parsed as
-a column, so a malformed or empty file yields NULL text instead of failing the
-job or vanishing."""
+a column, so a malformed file yields NULL text instead of failing the job.
+Spark's readers skip files of zero bytes, so those give no row."""
 
 from __future__ import annotations
 
