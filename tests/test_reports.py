@@ -85,3 +85,27 @@ def test_labels_clip_and_domain(spark):
 def test_economic_columns_are_required(curated):
     with pytest.raises(ValueError, match="job_demand_index"):
         reports.strategic_roles(curated.drop("job_demand_index"))
+
+
+def test_factors_salaries_and_rows_of_a_role(spark):
+    """Hand-written means; NULL and NaN take no part in them."""
+    factors = [column for _, _, column in S.FACTORS]
+    nan = float("nan")
+    rows = [
+        ("Nurse", "Health", 10.0, 100.0, 1.0, 2.0, 3.0, 4.0, 5.0),
+        ("Nurse", "Health", 30.0, None, 3.0, None, nan, 4.0, 7.0),
+        ("nurse", "Health", 50.0, 300.0, 8.0, 8.0, 9.0, 1.0, 0.0),
+        ("Clerk", "Office", 50.0, None, None, 1.0, 1.0, 1.0, 1.0),
+    ]
+    schema = ", ".join(["job_role string", "domain string", f"{S.RISK_PCT} double", "avg_salary_usd double", *(f"{c} double" for c in factors)])
+    df = spark.createDataFrame(rows, schema)
+    df = df.withColumns({c: F.lit(0.0) for c in S.ECONOMIC_COLUMNS if c not in df.columns})
+    profile = {}
+    for r in reports.factor_profile(df).orderBy("factor_no").collect():
+        profile.setdefault(r.job_role, []).append(r.mean_pct)
+    assert profile == {"Nurse": [2.0, 2.0, 3.0, 4.0, 6.0], "nurse": [8.0, 8.0, 9.0, 1.0, 0.0], "Clerk": [None, 1.0, 1.0, 1.0, 1.0]}
+    health = [r.mean_pct for r in reports.domain_factor_profile(df).filter("domain = 'Health'").orderBy("factor_no").collect()]
+    assert health == [4.0, 5.0, 6.0, 3.0, 4.0]
+    salaries = [tuple(r) for r in reports.salary_vs_risk(df).select("job_role", "mean_risk_pct", "mean_salary_usd", "rank").orderBy("rank").collect()]
+    assert salaries == [("Clerk", 50.0, None, 1), ("nurse", 50.0, 300.0, 2), ("Nurse", 20.0, 100.0, 3)]
+    assert sorted(r[S.RISK_PCT] for r in reports.rows_for_role(df, "Nurse").collect()) == [10.0, 30.0]
