@@ -109,3 +109,20 @@ def test_curation_has_no_shuffle_or_udf(spark, sf001):
     cur = quality.curate(spark.read.parquet(f"{sf001}/job_records.parquet"))[0]
     plan = cur._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan
+
+
+def test_reasons_count_every_broken_rule(spark):
+    """A row that breaks two rules counts under both; valid rows count under none."""
+    raw = frame(spark, [
+        record(),
+        record(automation_risk_score="7"),
+        record(automation_risk_score="1.5", job_role="  "),
+        record(automation_risk_score="high"),
+        record(automation_risk_score=None),
+        record(creativity_requirement="NaN"),
+    ])
+    reasons = {(r.rule, r.outcome): r.rows for r in quality.quarantine_reasons(raw).collect()}
+    assert reasons == {
+        ("automation_risk_score", "fail"): 2, ("automation_risk_score", "unknown"): 2,
+        ("job_role", "fail"): 1, ("creativity_requirement", "fail"): 1,
+    }
