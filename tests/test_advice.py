@@ -71,3 +71,12 @@ def test_parse_has_no_shuffle(spark, sf001):
     plan = advice.advice_report(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_unknown_roles_counts_items_and_documents(spark):
+    """Made-up items; names match curated roles whatever their case."""
+    items = spark.createDataFrame(
+        [(1, "Clerk"), (1, "Pilot"), (1, "PILOT"), (2, "pilot"), (2, "nurse"), (3, "Baker")], "doc_id long, job string")
+    curated = spark.createDataFrame([("Nurse",), ("clerk",), ("Clerk",), (None,)], "job_role string")
+    got = {r.job_key: (r["items"], r.docs) for r in advice.unknown_roles(items, curated).collect()}
+    assert got == {"pilot": (3, 2), "baker": (1, 1)}
