@@ -1,6 +1,6 @@
 """Byte-level BPE over a whole corpus, encoding each distinct word once.
 
-Texts are split into pre-tokens. A block, a few megabytes of texts, keeps each
+Texts are split into pre-tokens. A block, some tens of megabytes of texts, keeps each
 of its distinct pre-tokens once and every text as a list of positions in that
 vocabulary. The vocabularies are shuffled by word, so that all blocks' copies
 of a word meet in one task, which encodes it once; the ids go back to the
@@ -45,7 +45,7 @@ def load_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc_id",), block_chars: int = 16_000_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc_id",), block_chars: int = 48_000_000) -> DataFrame:
     """The columns `keep` and ids, the token ids of each row's `text`."""
     spark = docs.sparkSession
     keep = list(keep)
@@ -76,9 +76,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
             of = np.array([zlib.crc32(w) % buckets for w in words], np.int64)
             order = np.argsort(of, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(of[order])) + 1) if words else []:
-                mine = [words[i] for i in part]
+                part = part[np.argsort(place[part])]
+                mine, mine_at = [words[i] for i in part], place[part]
                 yield typed_rows(types, 1, _block=pa.array([number], pa.int64()), _bucket=pa.array([int(of[part[0]])], pa.int32()),
-                            _slots=pa.array([pack(place[part])], pa.binary()),
+                            _slots=pa.array([pack(np.diff(mine_at, prepend=np.uint32(0)))], pa.binary()),
                             _sizes=pa.array([pack(np.array([len(w) for w in mine], np.uint32))], pa.binary()),
                             _data=pa.array([squeeze(b"".join(mine))], pa.binary()))
 
@@ -108,7 +109,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
         chunks = block.filter(pc.is_valid(block["_sizes"]))
         texts = block.filter(pc.is_valid(block["_texts"]))
         joined = lambda c: np.concatenate([np.empty(0, np.uint32), *(unpack(x.as_py()) for x in chunks[c])])
-        slots, sizes, ids = joined("_slots"), joined("_sizes").astype(np.int64), joined("_data")
+        slots = np.concatenate([np.empty(0, np.uint32), *(np.cumsum(unpack(x.as_py()), dtype=np.uint32) for x in chunks["_slots"])])
+        sizes, ids = joined("_sizes").astype(np.int64), joined("_data")
         ends = np.cumsum(sizes)
         run = np.empty(len(slots), np.int64)
         run[slots] = np.arange(len(slots))
