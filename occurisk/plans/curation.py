@@ -136,12 +136,15 @@ def curate_and_write(spark: SparkSession, raw_records: DataFrame, curated_path:
 
 
 def run_curation(spark: SparkSession, raw_path: str, curated_path: str, quarantine_path: str,
-                 on_null: str = "quarantine") -> DataFrame:
+                 on_null: str = "quarantine", multi_line: bool = True) -> DataFrame:
     """The curation job: read landed header CSV files (columns bound by
     name), write the curated and quarantine folders (replacing their
-    content) and return the run metrics with the quality grade."""
-    landed = jobs_csv.type_landed_text(jobs_csv.read_raw_jobs(spark, raw_path))
-    return curate_and_write(spark, landed, curated_path, quarantine_path, on_null)
+    content) and return the run metrics with the quality grade. Columns that
+    the job does not know are passed through to both outputs, at the end,
+    unless they are named like one that it adds."""
+    landed = jobs_csv.type_landed_text(jobs_csv.read_raw_jobs(spark, raw_path, others=True, multi_line=multi_line))
+    derived = [c for c in landed.columns if c not in S.RAW_COLUMNS and c.lower() in {x.lower() for x in S.CURATED_COLUMNS}]
+    return curate_and_write(spark, landed.drop(*derived), curated_path, quarantine_path, on_null)
 
 
 # DuckDB SQL stating the same results, for tests. TYPED_JOBS_SQL is the typed

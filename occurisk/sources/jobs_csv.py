@@ -2,14 +2,11 @@
 and quarantine outputs.
 
 Raw files may order their columns differently, and may carry extra columns.
-Spark's CSV reader binds an explicit or inferred schema by position, so
-columns are bound here by each file's own header instead: files are scanned
-without a header as wide rows of text, in multi-line mode (a file is read
-whole by one task, in order, which is also what allows quoted line breaks),
-and a per-partition pass (`mapInPandas`) takes the first row of every file
-as its header and projects the named columns. This is one scan with no
-shuffle; landed files are many and small, so not splitting them costs no
-parallelism.
+Spark's CSV reader binds columns by position, so the header lines are read
+first; then the files of each layout are scanned with that layout's columns,
+selected by name and united. Values may hold line breaks by default, which
+makes one task read a whole file; pass `multi_line=False` for files without
+such values, and large files are split.
 
 Writers use a double-quote escape (RFC 4180) and keep edge spaces, so text
 with quotes, commas, tabs or padding survives a round trip; timestamps are
@@ -17,8 +14,9 @@ written as ISO-8601 with microseconds and offset."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,59 +24,58 @@ from pyspark.sql import types as T
 from occurisk import schema as S
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-FILE_COL = "_file"
 
 
-def csv_reader(spark: SparkSession):
-    return (spark.read.option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("mode", "PERMISSIVE"))
+def header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(header, files): each distinct first line under `path` and the files
+    that start with it. Files without any line are left out."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"))
+    first = lines.filter("start = 0").groupBy("file").agg(F.min("at").alias("at"))
+    return lines.join(first, ["file", "at"]).groupBy(F.col("value").alias("header")).agg(F.collect_list("file").alias("files"))
+
+
+def column_names(header: str, escape: str) -> list[str]:
+    doubled = escape == '"'
+    return next(csv.reader([header.removeprefix("\ufeff")], doublequote=doubled, escapechar=None if doubled else escape))
 
 
-def read_by_header(spark: SparkSession, path: str, columns: tuple[str, ...],
-                   max_columns: int = 128) -> DataFrame:
+def read_by_header(spark: SparkSession, path: str, columns: tuple[str, ...], others: bool = False,
+                   multi_line: bool = True, escape: str = '"') -> DataFrame:
     """Read header CSV files under `path` as text, binding `columns` by each
-    file's header name; other columns are dropped. Every value is a string.
-    Raises, naming the file, when a file lacks one of `columns`."""
-    wide = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    rows = (csv_reader(spark).option("header", False).schema(wide).csv(path)
-            .select("*", F.col("_metadata.file_path").alias(FILE_COL)))
-    positional = [f"_c{i}" for i in range(max_columns)]
-    wanted = list(columns)
-
-    def bind(batches):
-        current, header = None, None
-        for pdf in batches:
-            files = pdf[FILE_COL].to_numpy()
-            cuts = np.flatnonzero(files[1:] != files[:-1]) + 1
-            bounds = [0, *cuts.tolist(), len(pdf)]
-            parts = []
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                if hi <= lo:
-                    continue
-                segment = pdf.iloc[lo:hi]
-                if files[lo] != current:
-                    current = files[lo]
-                    names = segment.iloc[0][positional].tolist()
-                    header = {}
-                    for pos, name in zip(positional, names):
-                        if name is not None and name not in header:
-                            header[name] = pos
-                    missing = [c for c in wanted if c not in header]
-                    if missing:
-                        raise ValueError(f"{current} lacks required columns: {', '.join(missing)}")
-                    segment = segment.iloc[1:]
-                parts.append(pd.DataFrame({c: segment[header[c]].to_numpy() for c in wanted}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    out_schema = T.StructType([T.StructField(c, T.StringType()) for c in wanted])
-    return rows.mapInPandas(bind, out_schema)
-
-
-def read_raw_jobs(spark: SparkSession, path: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    file's header name. With `others`, every other named column of any file
+    follows in order of name, NULL where a file lacks it. Of columns that share
+    a name the first counts. Raises, naming the file, when a file lacks one of
+    `columns`. `escape` is the character before a quote inside quotes.
+
+    The driver gets one row per layout, with the names of its files."""
+    layouts = [(column_names(r["header"], escape), r["files"]) for r in header_lines(spark, path).collect()]
+    for names, files in layouts:
+        missing = [c for c in columns if c not in names]
+        if missing:
+            raise ValueError(f"{min(files)} lacks required columns: {', '.join(missing)}")
+    taken = {c.lower() for c in columns}
+    found = {n.lower(): n for names, _ in layouts for n in reversed(names) if n and n.lower() not in taken}
+    wanted = [*columns, *(sorted(found.values()) if others else ())]
+    parts = []
+    for names, files in layouts:
+        positions = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
+        rows = (spark.read.schema(positions).option("header", True).option("quote", '"').option("escape", escape)
+                .option("multiLine", multi_line).csv(path))
+        if len(layouts) > 1:
+            rows = rows.filter(F.col("_metadata.file_path").isin(files))
+        parts.append(rows.select([
+            (F.col(f"_c{names.index(c)}") if c in names else F.lit(None).cast("string")).alias(c) for c in wanted]))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in wanted]))
+    return reduce(DataFrame.union, parts)
+
+
+def read_raw_jobs(spark: SparkSession, path: str, **options) -> DataFrame:
     """Raw job records from header CSV files, all values as text, bound by
-    header name. Named `extra_columns` are kept after the standard ones."""
-    return read_by_header(spark, path, S.RAW_COLUMNS + tuple(extra_columns))
+    header name. `options` are those of `read_by_header`."""
+    return read_by_header(spark, path, S.RAW_COLUMNS, **options)
 
 
 def type_landed_text(raw_text: DataFrame) -> DataFrame:
@@ -116,17 +113,18 @@ def require_data_files(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"no data file under {path}")
 
 
-def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """Read a header CSV folder of any number of part files, binding columns
-    by name and casting each to its type in `schema`."""
+    by name and casting each to its type in `schema`. Pass `escape="\\\\"` for
+    folders written with Spark's default escape."""
     require_data_files(spark, path)
-    text = read_by_header(spark, path, tuple(f.name for f in schema.fields))
+    text = read_by_header(spark, path, tuple(f.name for f in schema.fields), **options)
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_curated_jobs(spark: SparkSession, path: str) -> DataFrame:
-    return read_typed(spark, path, S.curated_schema())
+def read_curated_jobs(spark: SparkSession, path: str, **options) -> DataFrame:
+    return read_typed(spark, path, S.curated_schema(), **options)
 
 
-def read_quarantine_jobs(spark: SparkSession, path: str) -> DataFrame:
-    return read_typed(spark, path, S.quarantine_schema())
+def read_quarantine_jobs(spark: SparkSession, path: str, **options) -> DataFrame:
+    return read_typed(spark, path, S.quarantine_schema(), **options)

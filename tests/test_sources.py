@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from occurisk import schema as S
 from occurisk.operators import quality
-from occurisk.plans import advising
+from occurisk.plans import advising, curation
 from occurisk.sources import advice_json, jobs_csv
 
 from rows import frame, record
@@ -31,6 +31,31 @@ def test_raw_csv_binds_by_header(spark, tmp_dir):
     assert sorted(back.collect()) == sorted(raw.collect())
 
 
+def test_other_columns_and_escapes(spark, tmp_dir):
+    # Made-up files: many columns, a doubled name, an empty file, backslash escapes.
+    files = {"a/1.csv": "x,note,y,note\n1,\"say \\\"hi\\\", ok\",2,second\n", "a/2.csv": "y,x\n4,3\n", "a/3.csv": "",
+             "a/4.csv": ",".join(f"c{i}" for i in range(200)) + ",y,x\n" + "v," * 200 + "6,5\n"}
+    os.makedirs(f"{tmp_dir}/a")
+    for name, text in files.items():
+        with open(f"{tmp_dir}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    for multi_line in (True, False):
+        back = jobs_csv.read_by_header(spark, f"{tmp_dir}/a", ("x", "y"), others=True, multi_line=multi_line, escape="\\")
+        assert len(back.columns) == 203
+        assert sorted((r.x, r.y, r.note or "", r.c199 or "") for r in back.collect()) == [
+            ("1", "2", 'say "hi", ok', ""), ("3", "4", "", ""), ("5", "6", "", "v")]
+
+
+def test_curation_passes_other_columns_on(spark, tmp_dir):
+    raw = frame(spark, [record(record_id=1), record(record_id=2, automation_risk_score="7")])
+    text = raw.select([F.col(c).cast("string") for c in S.RAW_COLUMNS])
+    jobs_csv.write_csv(text.withColumn("note", F.concat(F.lit("n"), "record_id")).withColumn("Risk_Level", F.lit("own")), f"{tmp_dir}/raw")
+    curation.run_curation(spark, f"{tmp_dir}/raw", f"{tmp_dir}/curated", f"{tmp_dir}/quarantine")
+    for folder, note in (("curated", "n1"), ("quarantine", "n2")):
+        back = spark.read.option("header", True).csv(f"{tmp_dir}/{folder}")
+        assert back.columns[-1] == "note" and [r.note for r in back.collect()] == [note]
+
+
 def test_raw_csv_missing_column_fails(spark, tmp_dir):
     raw = tricky_raw(spark).drop("industry").select([F.col(c).cast("string") for c in S.RAW_COLUMNS if c != "industry"])
     jobs_csv.write_csv(raw, f"{tmp_dir}/a")
