@@ -79,14 +79,15 @@ def serialize_rows(high: DataFrame, low: DataFrame,
     """One row with the two data blocks of ranked high and low rows."""
     lines = ranked_lines(high, high_cols, "high", F.lit(None).cast("string")).unionByName(
         ranked_lines(low, low_cols, "low", F.lit(None).cast("string")))
-    return blocks(lines).select("high_block", "low_block")
+    return blocks(lines)
 
 
-def blocks(lines: DataFrame) -> DataFrame:
+def blocks(lines: DataFrame, *groups: str) -> DataFrame:
     """Per group, the high and low blocks from tagged (rank, line) entries.
-    Each group holds at most 2k entries, so collecting them is bounded."""
+    Without groups there is always one row, with empty blocks if there are no
+    entries. Each group holds at most 2k entries, so collecting them is bounded."""
     pick = lambda side: F.collect_list(F.when(F.col("side") == side, F.col("entry")))
-    return lines.groupBy(GROUP_KEY).agg(
+    return lines.groupBy(*groups).agg(
         block_of(pick("high")).alias("high_block"),
         block_of(pick("low")).alias("low_block"))
 
@@ -125,7 +126,7 @@ def build_prompts(curated: DataFrame, template: str = DEFAULT_TEMPLATE, k: int =
         lines = lines.unionByName(ranked_lines(low, S.LOW_BLOCK_COLUMNS, "low", group))
         lines = lines.unionByName(ranked_lines(high_all, S.HIGH_BLOCK_COLUMNS, "high", all_rows))
         lines = lines.unionByName(ranked_lines(low_all, S.LOW_BLOCK_COLUMNS, "low", all_rows))
-    out = blocks(lines)
+    out = blocks(lines, GROUP_KEY)
     return out.select(GROUP_KEY, "high_block", "low_block", fill_template(template).alias("prompt"))
 
 

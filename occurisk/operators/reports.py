@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from occurisk import schema as S
 from occurisk.functions import numeric, text
+from occurisk.session import saved
 
 # Role summary: output column -> curated column averaged.
 ROLE_MEANS = (
@@ -63,9 +64,16 @@ def risk_by_domain(curated: DataFrame) -> DataFrame:
 
 
 def distinct_roles(curated: DataFrame) -> DataFrame:
-    """Distinct case-sensitive role spellings, numbered in code-point order."""
-    roles = curated.select("job_role").where(F.col("job_role").isNotNull()).distinct()
-    return numbered(roles, [F.col("job_role")], out="role_no")
+    """Distinct case-sensitive role spellings, numbered in code-point order.
+
+    Roles are free text and may be many, so they are sorted in ranges and saved;
+    a role's number is its place in its range after the ranges before."""
+    roles = curated.select("job_role").where(F.col("job_role").isNotNull()).distinct().orderBy("job_role")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = saved(roles.select("job_role", F.spark_partition_id().alias("part"), place.alias("place")), "sorted-roles")
+    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = placed.groupBy("part").count().select("part", before.alias("start"))
+    return placed.join(starts, "part").select("job_role", (F.col("start") + F.col("place") + 1).cast("int").alias("role_no"))
 
 
 def rows_for_role(curated: DataFrame, role: str) -> DataFrame:

@@ -33,7 +33,7 @@ VERSIONS_SCHEMA = "path string, written_at timestamp, file_id bigint"
 
 
 def start_advice_items(spark: SparkSession, files_dir: str, out_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Parse newly written advice files into the items log under `out_dir`."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -39,9 +39,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = 1000) -> DataFrame:
     """A stream over Parquet files landing in `landing_dir`, oldest first,
-    `files_per_batch` files per micro-batch."""
+    at most `files_per_batch` files per micro-batch."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False)

@@ -22,7 +22,7 @@ ON_TIME_HOURS = 48.0
 
 
 def start_curation(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                   files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                   files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Curate each micro-batch of landed raw rows into `out_dir/curated` and
     `out_dir/quarantine`, one folder per batch, exactly once."""
     curated_root, quarantine_root = f"{out_dir}/curated", f"{out_dir}/quarantine"
@@ -53,7 +53,7 @@ METRICS_SCHEMA = ("landing_day date, rows_input bigint, rows_curated bigint, "
 
 
 def start_run_metrics(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Running curation counts per UTC landing day: a stateful streaming
     aggregation (state kept in the checkpoint, so a restart does not recount)
     whose updated rows are written per batch."""
@@ -83,7 +83,7 @@ LATE_SCHEMA = "landing_day date, late_rows bigint"
 
 
 def start_domain_risk_daily(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                            files_per_batch: int = 1, on_time_hours: float = ON_TIME_HOURS,
+                            files_per_batch: int = 1000, on_time_hours: float = ON_TIME_HOURS,
                             available_now: bool = True) -> StreamingQuery:
     """Mean risk per survey day and domain over curated rows that landed at
     most `on_time_hours` after their survey; later rows are dropped and

@@ -101,3 +101,9 @@ def test_group_top_k_is_limited_before_shuffle(spark, sf001):
     cur = curation.curated(spark, sf001)
     plan = ranking.extreme_rows_by(cur, "domain", "high")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_serializing_no_rows_gives_empty_blocks(spark, sf001):
+    rows = quality.curate(spark.read.parquet(f"{sf001}/job_records.parquet").limit(0))[0]
+    serial = prompts.serialize_rows(ranking.highest_risk_rows(rows), ranking.lowest_risk_rows(rows)).collect()
+    assert [tuple(r) for r in serial] == [("", "")]
