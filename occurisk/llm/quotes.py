@@ -2,10 +2,12 @@
 
 A line's quote level is its number of leading `>`. Lines without one are the
 message's own text. A passage is one quoted line, normalised in case and white
-space and hashed. Each hash is traced to the first message that wrote the line
-itself, so a line that thousands of messages share still joins to one row. The
-quoted lines then vote, common lines with less weight, for the message replied
-to; following these replies back gives each message's conversation and depth.
+space and hashed. Each hash is traced to the latest earlier message that wrote
+the line itself, by a running maximum within ranges of messages, so a line that
+all messages share is still dealt to many tasks. Every message found this way is
+then given all the quoted lines that it wrote, common lines with less weight,
+and the one with the most is the message replied to; of equals, the latest.
+Following these replies back gives each message's conversation and depth.
 
 Odd rows: messages with NULL text have no lines and start a conversation of
 their own. Rows without an id are left out, and of rows that share one the
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from occurisk.llm.words import SPACES, ascii_lower, text_or_empty
 from occurisk.session import saved
@@ -38,6 +40,34 @@ def parse(messages: DataFrame, within: Sequence[str]) -> DataFrame:
     return messages.select(*within, "message_id", F.transform(F.split(text_or_empty(F.col("text")), r"\r?\n"), line).alias("lines"))
 
 
+def hashed_lines(messages: DataFrame, within: Sequence[str]) -> DataFrame:
+    """(within..., message_id, level, hash, span, size, times): the distinct
+    lines of each message. Spans number ranges of messages in order."""
+    text = normalised(F.col("x.line"))
+    lines = parse(messages.filter("message_id is not null"), within).select(*within, "message_id", F.explode("lines").alias("x")).select(
+        *within, "message_id", "x.level", F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+    ranges = lines.filter("size > 0").repartitionByRange(*within, "message_id").withColumn("span", F.spark_partition_id())
+    return saved(ranges.groupBy(*within, "message_id", "level", "hash", "span").agg(F.first("size").alias("size"), F.count("*").alias("times")), "lines")
+
+
+def trace(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The quoted ones of `lines` with source_id, the latest earlier message
+    that wrote the line itself, and uses, how often it was written in all.
+
+    Each span of a line starts with a row that holds the latest writer of the
+    spans before, so no task needs more than one span of a common line."""
+    line, own = [*within, "hash"], F.col("level") == 0
+    spans = lines.groupBy(*line, "span").agg(F.max(F.when(own, F.col("message_id"))).alias("writer"), F.sum(F.when(own, F.col("times"))).alias("uses"))
+    all_spans = W.partitionBy(*line)
+    before = all_spans.orderBy("span").rowsBetween(W.unboundedPreceding, -1)
+    heads = spans.select(*line, "span", F.max("writer").over(before).alias("writer"), F.sum("uses").over(all_spans).alias("uses"))
+    rows = lines.withColumn("writer", F.when(own, F.col("message_id"))).unionByName(heads, allowMissingColumns=True)
+    # A message's quotes come before its own lines, as it cannot quote itself.
+    so_far = W.partitionBy(*line, "span").orderBy(F.asc_nulls_first("message_id"), F.desc("level")).rowsBetween(W.unboundedPreceding, W.currentRow)
+    return rows.select(*line, "message_id", "level", "size", F.max("uses").over(so_far).alias("uses"), F.max("writer").over(so_far).alias("source_id")).filter(
+        "level > 0 and source_id is not null")
+
+
 def link(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """(within..., message_id, level, source_id, lines) for each quote level of
     a message: the earlier message that most of the level's lines come from.
@@ -45,17 +75,19 @@ def link(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Ids grow with time. `within` names columns, such as a list or mailbox,
     that a message shares with those it quotes."""
     within = list(within)
-    lines = parse(messages, within).select(*within, "message_id", F.explode("lines").alias("x")).select(
-        *within, "message_id", "x.level", F.xxhash64(normalised(F.col("x.line"))).alias("hash"), F.length(normalised(F.col("x.line"))).alias("size"))
-    lines = lines.filter("size > 0")
-    written = lines.filter("level = 0").groupBy(*within, "hash").agg(F.min("message_id").alias("source_id"), F.count("*").alias("uses"))
-    quoted = lines.filter("level > 0").groupBy(*within, "message_id", "level", "hash").agg(F.first("size").alias("size"))
-    votes = (
-        quoted.join(written, [*within, "hash"]).filter("source_id < message_id")
-        .groupBy(*within, "message_id", "level", "source_id").agg(F.count("*").alias("lines"), F.sum(F.col("size") / F.col("uses")).alias("votes"))
-    )
+    lines, quote = hashed_lines(messages, within), [*within, "message_id", "level"]
+    levels = trace(lines, within).groupBy(*quote).agg(
+        F.collect_set("source_id").alias("sources"), F.collect_list(F.struct("hash", "size", "uses", F.col("source_id").alias("latest"))).alias("quoted"))
+    # A source wrote the lines traced to it, none of those traced to earlier messages, and maybe some traced to later ones.
+    pairs = saved(levels.select(*quote, F.explode("sources").alias("source_id"), "quoted").select(*quote, "source_id", F.inline("quoted"))
+                  .filter("source_id <= latest"), "quoted-lines")
+    wrote, maybe = pairs.filter("source_id = latest"), pairs.filter("source_id < latest")
+    if not maybe.isEmpty():
+        written = lines.filter("level = 0").select(*within, F.col("message_id").alias("source_id"), "hash")
+        wrote = wrote.unionByName(maybe.join(written, [*within, "source_id", "hash"], "left_semi"))
+    votes = wrote.groupBy(*quote, "source_id").agg(F.count("*").alias("lines"), F.sum(F.col("size") / F.col("uses")).alias("votes"))
     best = F.max_by(F.struct("source_id", "lines"), F.struct("votes", "source_id")).alias("best")
-    return votes.groupBy(*within, "message_id", "level").agg(best).select(*within, "message_id", "level", "best.*")
+    return votes.groupBy(*quote).agg(best).select(*quote, "best.*")
 
 
 def own_text(lines: Column) -> Column:

@@ -89,6 +89,31 @@ def test_nested_levels_have_their_own_source(spark):
     assert {(r.level, r.source_id) for r in links} == {(1, 2), (2, 1)}
 
 
+def replies(spark, rows):
+    found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    return {r.message_id: r.reply_to for r in found}
+
+
+def test_a_repeated_answer_is_quoted_from_its_latest_writer(spark):
+    # Made up for this test.
+    rows = [(1, "Lunch?"), (2, "> Lunch?\nOK"), (3, "> OK\nDinner?"), (4, "> Dinner?\nOK"), (5, "> OK\nSee you.")]
+    assert replies(spark, rows) == {1: None, 2: 1, 3: 2, 4: 3, 5: 4}
+
+
+def test_a_source_counts_with_lines_that_others_repeat_later(spark):
+    # Made up for this test.
+    rows = [(1, "Hi\nThe meeting is moved to the large room."), (2, "The meeting is moved to the large room."),
+            (3, "> Hi\n> The meeting is moved to the large room.\nThanks")]
+    assert replies(spark, rows) == {1: None, 2: None, 3: 1}
+
+
+def test_a_line_that_all_messages_share_is_traced_across_ranges(spark):
+    rows = [(i, "> same\nsame" if i % 3 else "same") for i in range(3000)]
+    lines = quotes.hashed_lines(spark.createDataFrame(rows, "message_id long, text string").repartition(4), [])
+    ranges = lines.withColumn("span", (lines.message_id / 100).cast("int"))
+    assert {(r.message_id, r.source_id, r.uses) for r in quotes.trace(ranges, []).collect()} == {(i, i - 1, 3000) for i in range(3000) if i % 3}
+
+
 def test_long_thread_and_empty_table(spark):
     rows = [(i, f"> line {i - 1}\nline {i}") for i in range(100)]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string"))
