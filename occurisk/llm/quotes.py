@@ -11,13 +11,15 @@ Following these replies back gives each message's conversation and depth.
 
 Odd rows: messages with NULL text have no lines and start a conversation of
 their own. Rows without an id are left out, and of rows that share one the
-greatest text counts. Quotes with no source stay unlinked. An empty table gives
-an empty result.
+greatest text counts. Messages with NULL in a `within` column share it with each
+other. Quotes with no source stay unlinked. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
@@ -32,6 +34,13 @@ def normalised(line: Column) -> Column:
     return ascii_lower(F.trim(F.regexp_replace(line, f"[{SPACES}]+", " ")))
 
 
+def joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `keys`, where NULL equals NULL, and keep those of `left`."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(right, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def parse(messages: DataFrame, within: Sequence[str]) -> DataFrame:
     """`messages` with lines: an array of (level, line)."""
     marks = lambda line: F.regexp_extract(line, MARKS, 1)
@@ -84,7 +93,7 @@ def link(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     wrote, maybe = pairs.filter("source_id = latest"), pairs.filter("source_id < latest")
     if not maybe.isEmpty():
         written = lines.filter("level = 0").select(*within, F.col("message_id").alias("source_id"), "hash")
-        wrote = wrote.unionByName(maybe.join(written, [*within, "source_id", "hash"], "left_semi"))
+        wrote = wrote.unionByName(joined(maybe, written, [*within, "source_id", "hash"], "left_semi"))
     votes = wrote.groupBy(*quote, "source_id").agg(F.count("*").alias("lines"), F.sum(F.col("size") / F.col("uses")).alias("votes"))
     best = F.max_by(F.struct("source_id", "lines"), F.struct("votes", "source_id")).alias("best")
     return votes.groupBy(*quote).agg(best).select(*quote, "best.*")
@@ -102,23 +111,25 @@ def conversations(messages: DataFrame, within: Sequence[str] = (), max_doublings
     has no quotes.
 
     Each round doubles the distance that a message looks back, so a thread of
-    a million replies takes twenty."""
+    a million replies takes twenty. Messages that have reached their thread's
+    start take no part in further rounds."""
     within = list(within)
     messages = messages.filter("message_id is not null").groupBy(*within, "message_id").agg(F.max("text").alias("text"))
     messages = saved(messages, "messages")
     links = link(messages, within).groupBy(*within, "message_id").agg(F.min_by("source_id", "level").alias("reply_to"))
-    replies = saved(messages.select(*within, "message_id").join(links, [*within, "message_id"], "left"), "replies")
+    replies = saved(joined(messages.select(*within, "message_id"), links, [*within, "message_id"], "left"), "replies")
     back = replies.select(*within, "message_id", F.coalesce("reply_to", "message_id").alias("root"),
-                          F.col("reply_to").isNotNull().cast("long").alias("depth"))
+                          F.col("reply_to").isNotNull().cast("long").alias("depth"), F.col("reply_to").isNotNull().alias("moving"))
     for _ in range(max_doublings):
-        further = back.select(*within, F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        back = saved(back.join(further, [*within, "root"]).select(
-            *within, "message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")), "threads")
-        if back.filter("moved").isEmpty():
+        further = back.select(*within, F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("moving").alias("on"))
+        moved = joined(back.filter("moving"), further, [*within, "root"]).select(
+            *within, "message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("on").alias("moving"))
+        back = saved(back.filter("not moving").unionByName(moved), "threads")
+        if back.filter("moving").isEmpty():
             break
     texts = parse(messages, within).select(*within, "message_id", own_text(F.col("lines")).alias("text"))
     order = [*within, "conversation_id", "depth", "message_id"]
     return (
-        back.drop("moved").withColumnRenamed("root", "conversation_id").join(replies, [*within, "message_id"]).join(texts, [*within, "message_id"])
+        joined(joined(back.drop("moving"), replies, [*within, "message_id"]), texts, [*within, "message_id"]).withColumnRenamed("root", "conversation_id")
         .select(*order, "reply_to", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     )

@@ -114,6 +114,14 @@ def test_a_line_that_all_messages_share_is_traced_across_ranges(spark):
     assert {(r.message_id, r.source_id, r.uses) for r in quotes.trace(ranges, []).collect()} == {(i, i - 1, 3000) for i in range(3000) if i % 3}
 
 
+def test_messages_without_a_list_are_kept_and_linked(spark):
+    # Made up for this test.
+    rows = [(box, *r) for box in (None, "a") for r in [(1, "Hi\nIs the room free?"), (2, "Is the room free?"), (3, "> Hi\n> Is the room free?\nYes")]]
+    found = quotes.conversations(spark.createDataFrame(rows, "list string, message_id long, text string"), within=["list"]).collect()
+    assert sorted((r.list or "", r.message_id, r.conversation_id, r.depth, r.reply_to) for r in found) == [
+        (box, *r) for box in ("", "a") for r in [(1, 1, 0, None), (2, 2, 0, None), (3, 1, 1, 1)]]
+
+
 def test_long_thread_and_empty_table(spark):
     rows = [(i, f"> line {i - 1}\nline {i}") for i in range(100)]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string"))
