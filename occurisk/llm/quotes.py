@@ -1,9 +1,10 @@
 """Link quoted passages to the messages they come from, and order replies.
 
 A line's quote level is its number of leading `>`. Lines without one are the
-message's own text. A passage is one quoted line, normalised in case and white
-space and hashed. Each hash is traced to the latest earlier message that wrote
-the line itself, by a running maximum within ranges of messages, so a line that
+message's own text. A passage is a line, a paragraph or a run of lines of one
+level, normalised in case and white space and hashed, so paragraphs match even
+if a mail program has wrapped them anew. Each hash is traced to the latest
+earlier message that wrote it itself, by a running maximum within ranges of messages, so a line that
 all messages share is still dealt to many tasks. Every message found this way is
 then given all the quoted lines that it wrote, common lines with less weight,
 and the one with the most is the message replied to; of equals, the latest.
@@ -49,11 +50,25 @@ def parse(messages: DataFrame, within: Sequence[str]) -> DataFrame:
     return messages.select(*within, "message_id", F.transform(F.split(text_or_empty(F.col("text")), r"\r?\n"), line).alias("lines"))
 
 
+def passages(lines: Column) -> Column:
+    """(level, line) of each run of `lines` with one level and of each paragraph
+    in it, if they have several lines."""
+    start, end = "\x01", "\x02"
+    marked = F.transform(lines, lambda x, i: F.concat(
+        F.when(F.get(lines, i - 1)["level"] == x["level"], "").otherwise(F.concat(F.lit(start), x["level"].cast("string"), F.lit(end))),
+        F.translate(x["line"], start + end, "  ")))
+    runs = F.filter(F.split(F.array_join(marked, "\n"), start), lambda run: run.contains(end))
+    passage = lambda run, text: F.struct(F.substring_index(run, end, 1).cast("int").alias("level"), F.btrim(text, F.lit(SPACES)).alias("line"))
+    parts = lambda run: F.transform(F.split(F.substring_index(run, end, -1), r"\n[ \t]*\n"), lambda text: passage(run, text))
+    whole = F.transform(runs, lambda run: passage(run, F.substring_index(run, end, -1)))
+    return F.filter(F.array_distinct(F.concat(whole, F.flatten(F.transform(runs, parts)))), lambda x: x["line"].contains("\n"))
+
+
 def hashed_lines(messages: DataFrame, within: Sequence[str]) -> DataFrame:
     """(within..., message_id, level, hash, span, size, times): the distinct
-    lines of each message. Spans number ranges of messages in order."""
+    lines and passages of each message. Spans number ranges of messages in order."""
     text = normalised(F.col("x.line"))
-    lines = parse(messages.filter("message_id is not null"), within).select(*within, "message_id", F.explode("lines").alias("x")).select(
+    lines = parse(messages.filter("message_id is not null"), within).select(*within, "message_id", F.explode(F.concat("lines", passages(F.col("lines")))).alias("x")).select(
         *within, "message_id", "x.level", F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
     ranges = lines.filter("size > 0").repartitionByRange(*within, "message_id").withColumn("span", F.spark_partition_id())
     return saved(ranges.groupBy(*within, "message_id", "level", "hash", "span").agg(F.first("size").alias("size"), F.count("*").alias("times")), "lines")
@@ -79,7 +94,8 @@ def trace(lines: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def link(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """(within..., message_id, level, source_id, lines) for each quote level of
-    a message: the earlier message that most of the level's lines come from.
+    a message: the earlier message that most of the level's lines come from, and
+    how many of its lines, paragraphs and runs do.
 
     Ids grow with time. `within` names columns, such as a list or mailbox,
     that a message shares with those it quotes."""

@@ -107,6 +107,13 @@ def test_a_source_counts_with_lines_that_others_repeat_later(spark):
     assert replies(spark, rows) == {1: None, 2: None, 3: 1}
 
 
+def test_passages_are_found_when_wrapped_anew_or_repeated_line_by_line(spark):
+    # Made up for this test.
+    rows = [(1, "The meeting is moved to the large room."), (2, "> The meeting is moved\n> to the large room.\nFine."),
+            (3, "OK\n\nThanks"), (4, "OK"), (5, "Thanks"), (6, "> OK\n>\n> Thanks\nBye")]
+    assert replies(spark, rows) == {1: None, 2: 1, 3: None, 4: None, 5: None, 6: 3}
+
+
 def test_a_line_that_all_messages_share_is_traced_across_ranges(spark):
     rows = [(i, "> same\nsame" if i % 3 else "same") for i in range(3000)]
     lines = quotes.hashed_lines(spark.createDataFrame(rows, "message_id long, text string").repartition(4), [])
