@@ -5,7 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from occurisk.llm import byte_bpe, interpolated_lm, language_id, mixing, near_duplicates, quality, url_filter, vector_search, warc
+from occurisk.llm import (
+    byte_bpe, interpolated_lm, language_id, lexical_search, mixing, near_duplicates, phrase_index, quality, url_filter, vector_search, warc,
+    whitening,
+)
 from occurisk.session import work_dir
 from occurisk.sources import tables
 
@@ -80,3 +83,37 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document, learned from six sevenths of them."""
     docs = tables.load(spark, data_dir, "documents")
     return interpolated_lm.score(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector on the four directions of greatest variance, scaled to unit
+    variance, with its exact deviation from the mean and the quality of the fit.
+    A deviation beyond 64 bits is NULL."""
+    rows = tables.load(spark, data_dir, "embeddings").filter(vector_search.usable(F.col("embedding")))
+    vectors = whitening.usual_length(rows.select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector")))
+    fitted, distinct = whitening.fit(vectors, components=4)
+    error = whitening.identity_error(whitening.whiten(distinct, fitted), len(fitted.variances))
+    count, sums = F.lit(fitted.count).cast("long"), F.array(*[F.lit(int(x)) for x in fitted.sums]).cast("array<long>")
+    away = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.get(F.array(*[F.lit(float(x)) for x in fitted.explained]).cast("array<double>"), F.col("pos"))
+    return whitening.whiten(vectors, fitted).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), count.alias("n"), "deviation", F.col("col").alias("whitened"),
+        explained.alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in runs of ten words of a benchmark
+    item, and which items those are."""
+    index = phrase_index.build(tables.load(spark, data_dir, "documents"))
+    found = phrase_index.find(index, tables.load(spark, data_dir, "benchmark"), size=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(listed.cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    index = lexical_search.build(tables.load(spark, data_dir, "documents"))
+    return lexical_search.search(index, tables.load(spark, data_dir, "benchmark"), k=10)
