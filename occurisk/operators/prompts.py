@@ -8,7 +8,7 @@ array, so the text does not depend on partitioning."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,25 +107,20 @@ def build_prompts(curated: DataFrame, template: str = DEFAULT_TEMPLATE, k: int =
                   by: str | None = S.DOMAIN) -> DataFrame:
     """One prompt for all curated rows (group_key NULL) and, when `by` is
     set, one per value of `by`."""
-    all_rows = F.lit(None).cast("string")
     if by is None:
-        high_all = ranking.extreme_rows(curated, "high", k)
-        low_all = ranking.extreme_rows(curated, "low", k)
-        lines = ranked_lines(high_all, S.HIGH_BLOCK_COLUMNS, "high", all_rows).unionByName(
-            ranked_lines(low_all, S.LOW_BLOCK_COLUMNS, "low", all_rows))
+        ranked = ranking.both_ends(curated, k=k).withColumn("_group", F.struct(F.lit(None).cast("string").alias(GROUP_KEY), "rank"))
     else:
-        # The overall top k lies within the union of every group's top k, so
-        # the all-rows blocks are ranked from the (small) per-group extremes
-        # instead of scanning the curated rows again.
-        group = F.col(by).cast("string")
-        high = ranking.extreme_rows_by(curated, by, "high", k)
-        low = ranking.extreme_rows_by(curated, by, "low", k)
-        high_all = ranking.extreme_rows(high.drop("rank"), "high", k)
-        low_all = ranking.extreme_rows(low.drop("rank"), "low", k)
-        lines = ranked_lines(high, S.HIGH_BLOCK_COLUMNS, "high", group)
-        lines = lines.unionByName(ranked_lines(low, S.LOW_BLOCK_COLUMNS, "low", group))
-        lines = lines.unionByName(ranked_lines(high_all, S.HIGH_BLOCK_COLUMNS, "high", all_rows))
-        lines = lines.unionByName(ranked_lines(low_all, S.LOW_BLOCK_COLUMNS, "low", all_rows))
+        # The overall extremes are among those of the groups, so they are ranked
+        # again from these few rows, and the curated rows are read once.
+        ends = ranking.both_ends(curated, by, k=k)
+        order = F.when(F.col("side") == "high", -F.col(S.RISK_PCT)).otherwise(F.col(S.RISK_PCT))
+        w = Window.partitionBy("side").orderBy(order.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ranking.TIEBREAK])
+        places = F.array(F.struct(F.col(by).cast("string").alias(GROUP_KEY), "rank"),
+                         F.struct(F.lit(None).cast("string").alias(GROUP_KEY), F.col("_overall").alias("rank")))
+        ranked = ends.withColumn("_overall", F.row_number().over(w).cast("int")).withColumn("_group", F.explode(places))
+        ranked = ranked.where(F.col("_group.rank") <= k)
+    line = F.when(F.col("side") == "high", row_line(ranked, S.HIGH_BLOCK_COLUMNS)).otherwise(row_line(ranked, S.LOW_BLOCK_COLUMNS))
+    lines = ranked.select(f"_group.{GROUP_KEY}", "side", F.struct(F.col("_group.rank"), line.alias("line")).alias("entry"))
     out = blocks(lines, GROUP_KEY)
     return out.select(GROUP_KEY, "high_block", "low_block", fill_template(template).alias("prompt"))
 

@@ -51,9 +51,20 @@ def extreme_rows_by(curated: DataFrame, group: str, side: str, k: int = 6,
             .where(F.col("rank") <= k))
 
 
+def both_ends(rows: DataFrame, *groups: str, k: int = 6, by: str = S.RISK_PCT,
+              tiebreak: tuple[str, ...] = TIEBREAK) -> DataFrame:
+    """Per group, the k highest and the k lowest rows, tagged 'high' and 'low'
+    in `side` and numbered from 1 in `rank`, in one pass over `rows`.
+
+    Each row stands for both sides, with its value negated on the high one, so
+    that one ascending order serves both."""
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), (F.col(by) * sign).alias("_value")) for side, sign in (("high", -1.0), ("low", 1.0))])
+    order = [F.col("_value").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    w = Window.partitionBy(*groups, "side").orderBy(*order)
+    return (rows.select("*", F.inline(sides)).withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k).drop("_value"))
+
+
 def extremes_by_domain(curated: DataFrame, k: int = 6) -> DataFrame:
     """Both sides per domain, tagged 'high' and 'low'."""
-    cols = [S.DOMAIN, "side", "rank", S.RECORD_ID, "job_role", S.RISK_PCT]
-    high = extreme_rows_by(curated, S.DOMAIN, "high", k).withColumn("side", F.lit("high"))
-    low = extreme_rows_by(curated, S.DOMAIN, "low", k).withColumn("side", F.lit("low"))
-    return high.select(*cols).unionByName(low.select(*cols))
+    return both_ends(curated, S.DOMAIN, k=k).select(S.DOMAIN, "side", "rank", S.RECORD_ID, "job_role", S.RISK_PCT)

@@ -13,7 +13,8 @@ GROUP_KEY = "group_key"
 
 def extract_response_text(replies: DataFrame, body: str = "body", out: str = "text") -> DataFrame:
     """Add the text of the first content block, or NULL when there is none."""
-    return replies.withColumn(out, jsontext.response_text(body))
+    return jsontext.with_response(replies, body, "_response").withColumn(out, F.col("_response_text")).drop(
+        "_response", "_response_valid", "_response_text")
 
 
 def store_advice(replies: DataFrame) -> DataFrame:
@@ -32,14 +33,13 @@ def reply_health(replies: DataFrame) -> DataFrame:
     """Per run: attempts, usable texts, HTTP errors, timeouts, invalid and
     empty bodies, groups and groups left without text. Two partial
     aggregations: per (run, group), then per run."""
-    parsed = jsontext.parse_json("body")
-    rows = replies.select(
+    rows = jsontext.with_response(replies).select(
         "run_id", GROUP_KEY,
-        jsontext.response_text("body").isNotNull().alias("has_text"),
+        F.col("response_text").isNotNull().alias("has_text"),
         (F.col("status_code").isNotNull() & (F.col("status_code") != 200)).alias("http_error"),
         F.col("status_code").isNull().alias("timeout"),
-        (F.col("body").isNotNull() & parsed.isNull()).alias("invalid_json"),
-        jsontext.has_empty_content(parsed).alias("empty_content"))
+        (F.col("body").isNotNull() & ~F.col("response_valid")).alias("invalid_json"),
+        F.coalesce(F.size("response.content") == 0, F.lit(False)).alias("empty_content"))
     per_group = rows.groupBy("run_id", GROUP_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if("has_text").alias("with_text"),

@@ -3,7 +3,7 @@
 Each stored file is one JSON object, usually indented over many lines, whose
 key 'recommendations' holds the advice text. Files are read whole and parsed as
 a column, so a malformed file yields NULL text instead of failing the job.
-Spark's readers skip files of zero bytes, so those give no row."""
+Spark's readers skip files of zero bytes; those are added from the listing."""
 
 from __future__ import annotations
 
@@ -22,16 +22,18 @@ def read_advice_docs(spark: SparkSession, folder: str) -> DataFrame:
     file that is not valid JSON). A missing folder gives no rows."""
     try:
         raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        raw = raw.select("*", F.col("_metadata.file_path").alias("_file"))
+        raw = raw.select(F.input_file_name().alias("_file"), F.col("content").cast("string"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], DOCS_SCHEMA)
         raise
+    listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "_file string")
+    empty = listed.join(raw.select("_file"), "_file", "left_anti").withColumn("content", F.lit(""))
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     local = F.regexp_replace(decoded, SCHEME_PATTERN, "")
     root = _path_part(folder)
     relative = F.when(local.startswith(root), F.substring(local, len(root) + 1, 1 << 30)).otherwise(local)
-    return raw.select(relative.alias("path"), jsontext.advice_file_text(F.col("content").cast("string")).alias("recommendations"))
+    return jsontext.with_advice_text(raw.union(empty), out="recommendations").select(relative.alias("path"), "recommendations")
 
 
 SCHEME_PATTERN = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"

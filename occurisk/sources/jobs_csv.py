@@ -2,9 +2,9 @@
 and quarantine outputs.
 
 Raw files may order their columns differently, and may carry extra columns.
-Spark's CSV reader binds columns by position, so the header lines are read
-first; then the files of each layout are scanned with that layout's columns,
-selected by name and united. Values may hold line breaks by default, which
+Spark's CSV reader binds columns by position, so tasks first read the header of
+each file, and no further. Then one scan takes each value from the place that
+its file's header gives it. Values may hold line breaks by default, which
 makes one task read a whole file; pass `multi_line=False` for files without
 such values, and large files are split.
 
@@ -15,25 +15,53 @@ written as ISO-8601 with microseconds and offset."""
 from __future__ import annotations
 
 import csv
-from functools import reduce
+from collections.abc import Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from occurisk import schema as S
+from occurisk.session import saved
 
+HEAD_BYTES = 1 << 14
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def header_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(header, files): each distinct first line under `path` and the files
-    that start with it. Files without any line are left out."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("at"))
-    first = lines.filter("start = 0").groupBy("file").agg(F.min("at").alias("at"))
-    return lines.join(first, ["file", "at"]).groupBy(F.col("value").alias("header")).agg(F.collect_list("file").alias("files"))
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each file address its first line, and whether the file can't be opened from here."""
+    for batch in batches:
+        lines, closed = [], []
+        for address in batch.column("file").to_pylist():
+            line, shut = b"", False
+            try:
+                store, path = fs.FileSystem.from_uri(unquote(address.removeprefix("file://"))
+                                                     if address.startswith("file:") else address.replace("s3a://", "s3://", 1))
+                with store.open_input_stream(path) as file:
+                    while b"\n" not in line and (more := file.read(HEAD_BYTES)):
+                        line += more
+            except (OSError, ValueError):
+                shut = True
+            lines.append(line.partition(b"\n")[0].removesuffix(b"\r").decode("utf-8", "replace"))
+            closed.append(shut)
+        yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(lines, pa.string()), pa.array(closed)], names=["file", "header", "closed"])
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header): the first line of each file under `path` that has one.
+
+    Tasks open the files and read their first bytes. In a store that only Spark
+    can read, all lines are scanned instead."""
+    files = spark.read.format("binaryFile").load(path).select(F.input_file_name().alias("file"))
+    heads = saved(files.mapInArrow(_first_lines, "file string, header string, closed boolean"), "csv-headers")
+    if not heads.filter("closed").isEmpty():
+        lines = spark.read.text(path).select("value", F.input_file_name().alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                                             F.monotonically_increasing_id().alias("at"))
+        heads = saved(lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")), "csv-headers")
+    return heads.select("file", "header").filter("header != ''")
 
 
 def column_names(header: str, escape: str) -> list[str]:
@@ -49,27 +77,32 @@ def read_by_header(spark: SparkSession, path: str, columns: tuple[str, ...], oth
     a name the first counts. Raises, naming the file, when a file lacks one of
     `columns`. `escape` is the character before a quote inside quotes.
 
-    The driver gets one row per layout, with the names of its files."""
-    layouts = [(column_names(r["header"], escape), r["files"]) for r in header_lines(spark, path).collect()]
-    for names, files in layouts:
+    The driver gets one row per layout, not per file."""
+    heads = file_headers(spark, path)
+    found = heads.groupBy("header").agg(F.min("file").alias("file")).orderBy("header").collect()
+    layouts = [column_names(row["header"], escape) for row in found]
+    for row, names in zip(found, layouts):
         missing = [c for c in columns if c not in names]
         if missing:
-            raise ValueError(f"{min(files)} lacks required columns: {', '.join(missing)}")
+            raise ValueError(f"{row['file']} lacks required columns: {', '.join(missing)}")
     taken = {c.lower() for c in columns}
-    found = {n.lower(): n for names, _ in layouts for n in reversed(names) if n and n.lower() not in taken}
-    wanted = [*columns, *(sorted(found.values()) if others else ())]
-    parts = []
-    for names, files in layouts:
-        positions = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        rows = (spark.read.schema(positions).option("header", True).option("quote", '"').option("escape", escape)
-                .option("multiLine", multi_line).csv(path))
-        if len(layouts) > 1:
-            rows = rows.filter(F.col("_metadata.file_path").isin(files))
-        parts.append(rows.select([
-            (F.col(f"_c{names.index(c)}") if c in names else F.lit(None).cast("string")).alias(c) for c in wanted]))
-    if not parts:
+    further = {n.lower(): n for names in layouts for n in reversed(names) if n and n.lower() not in taken}
+    wanted = [*columns, *(sorted(further.values()) if others else ())]
+    if not layouts:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in wanted]))
-    return reduce(DataFrame.union, parts)
+    positions = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(map(len, layouts)))])
+    rows = (spark.read.schema(positions).option("header", True).option("quote", '"').option("escape", escape)
+            .option("multiLine", multi_line).csv(path))
+    if len(layouts) == 1:
+        return rows.select([F.col(f"_c{layouts[0].index(c)}").alias(c) for c in wanted])
+    numbers = F.create_map(*[F.lit(x) for i, row in enumerate(found) for x in (row["header"], i)])
+    layout_of = heads.select("file", numbers[F.col("header")].alias("_layout"))
+
+    def bound(c: str) -> Column:
+        places = {i: names.index(c) for i, names in enumerate(layouts) if c in names}
+        return F.coalesce(*[F.when(F.col("_layout").isin([i for i in places if places[i] == at]), F.col(f"_c{at}")) for at in sorted(set(places.values()))])
+
+    return rows.withColumn("file", F.input_file_name()).join(layout_of, "file").select([bound(c).alias(c) for c in wanted])
 
 
 def read_raw_jobs(spark: SparkSession, path: str, **options) -> DataFrame:

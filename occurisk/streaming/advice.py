@@ -38,9 +38,9 @@ def start_advice_items(spark: SparkSession, files_dir: str, out_dir: str, checkp
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         newest = advice.latest_files(batch).select("path", "written_at", "file_id")
-        docs = batch.join(newest, ["path", "written_at", "file_id"], "left_semi").select(
-            "path", "written_at", "file_id",
-            F.col("path").alias(advice.DOC_ID), jsontext.advice_file_text("content").alias("text"))
+        current = batch.join(newest, ["path", "written_at", "file_id"], "left_semi")
+        docs = jsontext.with_advice_text(current).select(
+            "path", "written_at", "file_id", F.col("path").alias(advice.DOC_ID), "text")
         items = advice.item_rows(docs).drop("line_no")
         keyed = items.join(docs.select(F.col(advice.DOC_ID), "path", "written_at", "file_id"), advice.DOC_ID)
         common.write_batch(keyed.select("path", "written_at", "file_id", "section_no", "item_no", "job", "advice"),
