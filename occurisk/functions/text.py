@@ -56,3 +56,9 @@ def word_count(c: str | Column) -> Column:
     """Number of maximal runs of non-white-space characters."""
     parts = F.split(unicode_strip(c), rf"(?U){WS_CLASS}+")
     return F.size(F.filter(parts, lambda w: w != ""))
+
+
+def role_key(c: str | Column) -> Column:
+    """A role title for comparing: lower-cased, without leading characters
+    other than letters and digits, and without trailing white space."""
+    return F.regexp_replace(F.lower(col_of(c)), rf"(?U)^[^\p{{L}}\p{{Nd}}]+|{WS_CLASS}+$", "")
