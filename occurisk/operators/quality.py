@@ -7,7 +7,7 @@ unknown land in neither output (the behaviour of the original job)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from occurisk import schema as S
@@ -118,3 +118,16 @@ def quarantine_by_file(raw: DataFrame, warning: float = S.WARNING_RATIO,
         F.count(F.lit(1)).alias("rows_input"),
         F.count_if(rejected).alias("rows_quarantine"))
     return with_quality(counts, warning, critical)
+
+
+def quarantine_trend(raw: DataFrame) -> DataFrame:
+    """Quarantine ratio per UTC landing day and feed, and its change since the
+    feed's previous day with data. A feed is named by its files, up to their
+    names' last '-'. The window runs over one row per feed and day."""
+    feed = F.regexp_replace(F.substring_index(S.SOURCE_FILE, "/", -1), r"-[^-]*\z", "")
+    day = F.date_from_unix_date(F.floor(F.unix_micros(S.LANDED_AT) / F.lit(86400 * 1000000)).cast("int"))
+    counts = type_records(raw).groupBy(day.alias("landing_day"), feed.alias("feed")).agg(
+        F.count(F.lit(1)).alias("rows_input"), F.count_if(quarantine_filter(rules.validity())).alias("rows_quarantine"))
+    rated = counts.withColumn("quarantine_ratio", F.col("rows_quarantine") / F.col("rows_input"))
+    before = F.lag("quarantine_ratio").over(Window.partitionBy("feed").orderBy("landing_day"))
+    return rated.withColumn("ratio_change", F.col("quarantine_ratio") - before)

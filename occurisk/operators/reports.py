@@ -194,3 +194,29 @@ def format_labels(summary: DataFrame) -> DataFrame:
         "job_role",
         numeric.pct_label("mean_risk_pct").alias("risk_label"),
         numeric.whole_label("mean_training_hours").alias("hours_label"))
+
+def exposure_cube(curated: DataFrame) -> DataFrame:
+    """Counts and means for every combination of domain, industry and education
+    level, with NULL for 'all'; curated rows have no NULL in these columns."""
+    return curated.cube(S.DOMAIN, "industry", "education_level").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(S.RISK_LEVEL) == "High").alias("high_risk_rows"),
+        mean_of(S.RISK_PCT).alias("mean_risk_pct"), mean_of(S.EXPOSURE_PCT).alias("mean_exposure_pct"), mean_of("avg_salary_usd").alias("mean_salary_usd"))
+
+
+def retraining_options(curated: DataFrame, k: int = 3) -> DataFrame:
+    """For each role of the taxonomy, the k roles of lower mean risk whose five
+    mean factors are nearest, ties by name, with the change in risk and salary.
+
+    Each role gets the list of all roles, which the taxonomy bounds."""
+    factors = [c for _, _, c in S.FACTORS]
+    roles = curated.filter(F.col(S.DOMAIN) != S.DEFAULT_DOMAIN).groupBy(F.lower("job_role").alias("job_role")).agg(
+        mean_of(S.RISK_PCT).alias("risk"), mean_of("avg_salary_usd").alias("salary"), F.array(*[mean_of(c) for c in factors]).alias("factors"))
+    every = F.collect_list(F.struct("job_role", "risk", "salary", "factors")).over(Window.partitionBy(F.lit(0)))
+    square = lambda a, b: (a - b) * (a - b)
+    away = lambda other: F.sqrt(F.aggregate(F.zip_with("factors", other["factors"], square), F.lit(0.0), lambda total, x: total + x))
+    lower = F.filter("every", lambda other: other["risk"] < F.col("risk"))
+    options = F.array_sort(F.transform(lower, lambda other: F.struct(
+        away(other).alias("distance"), other["job_role"].alias("option"), (F.col("risk") - other["risk"]).alias("risk_drop"),
+        (other["salary"] - F.col("salary")).alias("salary_change"))))
+    found = roles.withColumn("every", every).select("job_role", F.posexplode(F.slice(options, 1, k)).alias("place", "o"))
+    return found.select("job_role", (F.col("place") + 1).alias("rank"), "o.option", "o.distance", "o.risk_drop", "o.salary_change")

@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from occurisk.operators import advice, prompts, replies
+from occurisk.operators import advice, prompts, replies, requests
 from occurisk.plans.curation import curated
+from occurisk.session import work_dir
 from occurisk.sources import advice_json, jobs_csv, tables
 
 
@@ -23,13 +24,30 @@ def extract_response_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replies.store_advice(tables.advice_replies(spark, data_dir))
+    """Store the advice of every run and group in a new folder and return it."""
+    return run_store_advice(spark, data_dir, work_dir(spark, "stored-advice"))
 
 
 def reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.reply_health(tables.advice_replies(spark, data_dir))
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.unanswered(tables.model_requests(spark, data_dir), tables.advice_replies(spark, data_dir))
+
+
+def advice_role_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.role_coverage(tables.model_requests(spark, data_dir), replies.store_advice(tables.advice_replies(spark, data_dir)))
+
+
+def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.model_usage(tables.advice_replies(spark, data_dir))
+
+
+def role_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.role_decisions(curated(spark, data_dir), tables.advice_files(spark, data_dir))
+
+
 def latest_advice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.latest_files(tables.advice_files(spark, data_dir))
 
@@ -97,10 +115,11 @@ def run_advice_requests(spark: SparkSession, curated_path: str, requests_path: s
 
 
 def run_store_advice(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Store the advice document of every (run, group) as JSON lines."""
+    """Store the advice document of every (run, group) as JSON lines, replacing
+    what `folder` held, and return the stored rows."""
     stored = replies.store_advice(tables.advice_replies(spark, data_dir))
     advice_json.write_advice_docs(stored, folder)
-    return stored
+    return spark.read.schema(stored.schema).json(folder)
 
 
 # DuckDB SQL stating the same result, for tests.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from occurisk import schema as S
 from occurisk.functions import rules
-from occurisk.operators import clean, enrich, quality
+from occurisk.functions.text import col_of
+from occurisk.operators import clean, enrich, quality, repair
 from occurisk.sources import jobs_csv, tables
 
 KEYS = (S.RECORD_ID, S.LANDED_AT)
@@ -117,6 +118,15 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_by_file(raw(spark, data_dir))
 
 
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_trend(raw(spark, data_dir))
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records that pass once their numbers are read a second time."""
+    return repair.recovered_rows(raw(spark, data_dir))
+
+
 def curate_and_write(spark: SparkSession, raw_records: DataFrame, curated_path: str,
                      quarantine_path: str, on_null: str = "quarantine") -> DataFrame:
     """Curate typed-or-raw records, overwrite both output folders and return
@@ -136,15 +146,38 @@ def curate_and_write(spark: SparkSession, raw_records: DataFrame, curated_path:
 
 
 def run_curation(spark: SparkSession, raw_path: str, curated_path: str, quarantine_path: str,
-                 on_null: str = "quarantine", multi_line: bool = True) -> DataFrame:
+                 on_null: str = "quarantine", multi_line: bool = True, repair_numbers: bool = False) -> DataFrame:
     """The curation job: read landed header CSV files (columns bound by
     name), write the curated and quarantine folders (replacing their
     content) and return the run metrics with the quality grade. Columns that
     the job does not know are passed through to both outputs, at the end,
-    unless they are named like one that it adds."""
+    unless they are named like one that it adds. With `repair_numbers`, records
+    rejected only for the way a number is written are curated, with the names of
+    the repaired measures in the column `repaired`."""
     landed = jobs_csv.type_landed_text(jobs_csv.read_raw_jobs(spark, raw_path, others=True, multi_line=multi_line))
     derived = [c for c in landed.columns if c not in S.RAW_COLUMNS and c.lower() in {x.lower() for x in S.CURATED_COLUMNS}]
-    return curate_and_write(spark, landed.drop(*derived), curated_path, quarantine_path, on_null)
+    landed = landed.drop(*derived)
+    if repair_numbers:
+        landed = repair.readable_numbers(landed).withColumn("repaired", F.array_join("repaired", ","))
+    return curate_and_write(spark, landed, curated_path, quarantine_path, on_null)
+
+
+def run_import_older(spark: SparkSession, older_path: str, curated_path: str, multi_line: bool = True) -> DataFrame:
+    """Take over a curated folder written with backslashes before quotes: write
+    its rows as a curated folder in the present form, other columns at the end,
+    and return them as read from there. The older folder stays as it is.
+
+    The older form may have lost white space at the ends of texts, so all texts
+    are stripped of characters up to U+0020, and are NULL if nothing is left. A
+    folder without domains gets them from the industry."""
+    needed = tuple(c for c in S.CURATED_COLUMNS if c != S.DOMAIN)
+    rows = jobs_csv.read_by_header(spark, older_path, needed, others=True, multi_line=multi_line, escape="\\")
+    stripped = {c: F.regexp_replace(col_of(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "") for c in rows.columns}
+    rows = enrich.ensure_domain(rows.select(*[F.when(x != "", x).alias(c) for c, x in stripped.items()]))
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in S.curated_schema()}
+    others = [c for c in rows.columns if c not in typed]
+    jobs_csv.write_curated_jobs(rows.select(*[x.alias(c) for c, x in typed.items()], *others), curated_path)
+    return jobs_csv.read_curated_jobs(spark, curated_path, others=True)
 
 
 # DuckDB SQL stating the same results, for tests. TYPED_JOBS_SQL is the typed

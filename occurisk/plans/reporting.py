@@ -117,6 +117,14 @@ def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.build_requests(prompts.build_prompts(curated(spark, data_dir)))
 
 
+def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.exposure_cube(curated(spark, data_dir))
+
+
+def retraining_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.retraining_options(curated(spark, data_dir))
+
+
 def domain_risk_from_raw(raw_records: DataFrame) -> DataFrame:
     """Mean risk per domain of curated raw records, least exposed first."""
     from occurisk.operators import quality

@@ -148,11 +148,12 @@ def require_data_files(spark: SparkSession, path: str) -> None:
 
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """Read a header CSV folder of any number of part files, binding columns
-    by name and casting each to its type in `schema`. Pass `escape="\\\\"` for
-    folders written with Spark's default escape."""
+    by name and casting each to its type in `schema`. With `others`, all further
+    columns follow as text. Pass `escape="\\\\"` for folders written with
+    Spark's default escape."""
     require_data_files(spark, path)
     text = read_by_header(spark, path, tuple(f.name for f in schema.fields), **options)
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields], *text.columns[len(schema):])
 
 
 def read_curated_jobs(spark: SparkSession, path: str, **options) -> DataFrame:

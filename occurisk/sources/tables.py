@@ -23,5 +23,9 @@ def advice_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "advice_replies")
 
 
+def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "model_requests")
+
+
 def advice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "advice_files")
