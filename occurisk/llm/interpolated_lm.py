@@ -65,7 +65,13 @@ def _split(buckets: int, block_chars: int):
             slots = {END: 0}
             texts = [np.array([slots.setdefault(w, len(slots)) for w in (x.as_py() or "").encode("utf-8", "surrogatepass").lower().split()] + [0],
                               np.uint32) for x in block.column("text")]
-            hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in slots], np.uint64)
+            uses = np.bincount(np.concatenate(texts))
+            uses[0] = uses.max() + 1  # END stays number 0
+            place = np.empty(len(slots), np.uint32)
+            place[np.argsort(-uses, kind="stable")] = np.arange(len(slots), dtype=np.uint32)  # small numbers for frequent words pack better
+            texts = [place[t] for t in texts]
+            hashes = np.empty(len(slots), np.uint64)
+            hashes[place] = [xxhash.xxh3_64_intdigest(w) for w in slots]
             learned = np.repeat(block.column("learned").to_numpy(), [len(t) for t in texts])
             pairs, at = _pairs(texts, len(slots))
             keys = _keys(hashes, pairs)
@@ -123,7 +129,7 @@ def _look_up(block: pa.Table) -> pa.Table:
         mine = at[start:start + len(text)]
         start += len(text)
         own = [None, None]
-        if learned and xxhash.xxh3_64_intdigest(text.tobytes()) % 5 == 0:
+        if learned and xxhash.xxh3_64_intdigest(words[text].tobytes()) % 5 == 0:
             own = [pack(n[i].astype(np.uint32)) for _, i, n in (np.unique(x, return_inverse=True, return_counts=True) for x in (text, mine))]
         rows.append((doc_id, learned, len(text), int((of_word[text] > 0).sum()), new, pack(of_word[text]), pack(of_pair[mine]), *own))
         new = 0

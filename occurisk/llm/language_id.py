@@ -10,8 +10,9 @@ in its own row, without a shuffle. Letters of any script are dealt to a fixed
 number of vectors by code point, so the trigram table has a fixed size.
 
 Odd rows: a text that is NULL or has no letter is `und` with score 0, and so is
-every text when nothing could be learned. Columns named as the added ones are
-replaced. An empty table gives an empty result.
+every text when nothing could be learned. Of equal cosines the language first in
+code-point order wins. `identify` replaces columns named as the added ones;
+`keep_known` returns all columns unchanged. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from occurisk.llm.words import without
+from occurisk.llm.membership import without_keys
+from occurisk.llm.words import set_aside, without
 from occurisk.session import saved
 
 UNKNOWN = "und"
@@ -112,6 +114,27 @@ def identify(docs: DataFrame, profiles: dict[str, list[float]], keep: Sequence[s
     return docs.mapInArrow(tag, T.StructType([*fields, *added]))
 
 
+def keep_known(docs: DataFrame, fence: float = 4.0, least_spread: float = 0.04) -> DataFrame:
+    """The rows of `docs` in a language that their labels teach.
+
+    Scores rise with a text's length, so a text is compared with those of the
+    same predicted language and about the same length, within a factor of two. It
+    goes if its score lies below their first quartile by more than `fence` times
+    the spread between their quartiles, or if it has no letter. Rejected rows are
+    found again by a hash of id and text."""
+    docs, original = set_aside(docs, "_row", "lang_pred", "score", "size")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    sized = keyed.select("_row", "text", F.floor(F.log2(F.length("text") + 1)).alias("size"))
+    found = saved(identify(sized, learn(docs), keep=["_row", "size"]), "language-scores")
+    low, high = (F.get("quartiles", F.lit(i)) for i in (0, 1))
+    usual = found.groupBy("lang_pred", "size").agg(F.percentile_approx("score", [0.25, 0.75]).alias("quartiles")).select(
+        "lang_pred", "size", (low - fence * F.greatest(high - low, F.lit(least_spread))).alias("least"))
+    rejected = found.join(usual, ["lang_pred", "size"]).filter("score < least").select("_row")
+    unknown = found.filter(F.col("lang_pred") == UNKNOWN).select("_row")
+    gone = saved(rejected.union(unknown).distinct(), "language-rejected")
+    return original(without_keys(keyed, gone, "_row"))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning: a quarter of all, by id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))

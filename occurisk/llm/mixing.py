@@ -11,8 +11,9 @@ table of targets that is joined back, so a source holding most rows is no
 hotter than any other.
 
 Odd rows: a NULL text has size 0. A NULL source is a source of its own, last in
-order. Rows that share an id, or have none, share one draw. Columns named as
-the added ones are replaced. An empty table gives an empty mix.
+order. Rows that share an id, or have none, share one draw. `repetitions`
+replaces columns named as the added ones; `mix` returns all columns unchanged.
+An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window as W, functions as F
 
-from occurisk.llm.words import without, word_count
+from occurisk.llm.words import set_aside, without, word_count
 from occurisk.session import saved
 
 
@@ -72,7 +73,7 @@ def repetitions(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents, each as often as its source's rate says, with the
     columns of `docs`."""
+    docs, original = set_aside(docs, "size", "source_size", "target", "copies", "target_source")
     repeated = repetitions(docs, **options)
     times = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return repeated.filter("copies > 0").withColumn("copies", times).select(
-        [F.col(f"`{c}`") for c in docs.columns if c in repeated.columns])
+    return original(repeated.filter("copies > 0").withColumn("copies", times))

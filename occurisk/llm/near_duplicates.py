@@ -41,10 +41,12 @@ from pyspark.sql import DataFrame, Window as W, functions as F
 
 from occurisk.llm.graph import components
 from occurisk.llm.membership import with_keys, without_keys
+from occurisk.llm.words import set_aside
 from occurisk.session import saved
 
 SETS = "doc_id long, n_shingles long, set_id long, segments array<long>"
 LINKS = "a long, b long"
+BLOCK_SHINGLES = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -242,15 +244,18 @@ def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def find_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, block_sets: int) -> DataFrame:
-    """(a, b): links between set ids that join all similar sets."""
+    """(a, b): links between set ids that join all similar sets. Blocks hold
+    about `block_sets` sets and no more than about BLOCK_SHINGLES shingles."""
     shared = sets.select("set_id", F.explode("segments").alias("segment"))
     first = F.min("set_id").over(W.partitionBy("segment"))
     neighbours = shared.select(F.col("set_id").alias("a"), first.alias("b")).filter("a != b").distinct()
     hoods = components(neighbours).select(F.col("node").alias("set_id"), F.col("component").alias("hood"))
-    sizes = hoods.groupBy("hood").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("parts"))
+    holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    hoods = saved(hoods.join(holders, "set_id"), "neighbours")
+    blocks = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = hoods.groupBy("hood").agg(F.ceil(blocks).cast("int").alias("parts"))
     members = saved(hoods.join(sizes, "hood").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")), "neighbourhoods")
-    holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id")
-    texts = with_keys(docs.select("doc_id", "text"), saved(holders, "holders"), "doc_id")
+    texts = with_keys(docs.select("doc_id", "text"), members.drop("n_shingles"), "doc_id")
     large = members.filter("parts > 1")
     several = not large.isEmpty()
     if several:
@@ -299,10 +304,20 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, block_sets: int = 10
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one document of each component, that with the smallest id.
-    Rows without an id stay. Of rows that share an id one stays."""
-    linked = saved(link(docs, size, percent), "near-duplicates")
-    gone = saved(linked.filter("doc_id != component_id").select("doc_id").distinct(), "removed-documents")
-    repeated = saved(linked.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    kept = without_keys(docs, gone, "doc_id")
-    once = with_keys(kept, repeated, "doc_id").dropDuplicates(["doc_id"])
-    return without_keys(kept, repeated, "doc_id").unionByName(once)
+    Rows without an id stay. Rows that share an id are compared by their texts:
+    each text that no other row has stays, and one of equal rows. Such rows come
+    after all others when the smallest id is chosen."""
+    docs, original = set_aside(docs, "_row")
+    repeated = saved(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    keyed, shared = docs.withColumn("_row", F.col("doc_id").cast("long")), not repeated.isEmpty()
+    if shared:
+        apart = with_keys(keyed, repeated, "doc_id").withColumn(
+            "_row", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62)))
+        keyed = without_keys(keyed, repeated, "doc_id").unionByName(apart)
+    linked = saved(link(keyed.select(F.col("_row").alias("doc_id"), "text"), size, percent), "near-duplicates")
+    gone = saved(linked.filter("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct(), "removed-documents")
+    kept = without_keys(keyed, gone, "_row")
+    if shared:
+        once = with_keys(kept, repeated, "doc_id").dropDuplicates(["_row"])
+        kept = without_keys(kept, repeated, "doc_id").unionByName(once)
+    return original(kept)

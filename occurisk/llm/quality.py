@@ -2,14 +2,15 @@
 
 Every document is measured inside its own row, without a shuffle. Each measure
 gets one quantile sketch per language and source; sketches merge, so a task
-sends one row per group however many documents it read, and groups too small to
-judge by themselves use the merged sketches of their language. A document is
+sends one row per group however many documents it read. The quartiles of a small
+group are drawn towards those of its language, less so the larger it is. A document is
 rejected when a measure lies beyond its group's upper fence, that is far above
 the group's own middle half. A group of uniform documents therefore loses none.
 
 Odd rows: a NULL text has no words and fails the base rules. NULL languages and
-sources form groups of their own. Repeated rows get equal verdicts. Columns
-named as the added ones are replaced. An empty table gives an empty result.
+sources form groups of their own. Repeated rows get equal verdicts. `judge`
+replaces columns named as the added ones; `keep_good` returns all columns
+unchanged. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from occurisk.llm.membership import without_keys
-from occurisk.llm.words import (SPACES, UPPER, WORD, count_chars, text_or_empty, without,
-                                word_list)
+from occurisk.llm.words import SPACES, UPPER, WORD, count_chars, set_aside, text_or_empty, without, word_list
 from occurisk.session import saved
 
 SYMBOLS = "#*$%&|<>"
@@ -35,8 +35,9 @@ def _repeat_words(positions: Column) -> Column:
     return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """`docs` with its counts and measures, all from the row's own text.
+def measure(docs: DataFrame, least_words: int = 50) -> DataFrame:
+    """`docs` with its counts and measures, all from the row's own text. A text
+    of fewer than `least_words` fails the base rules.
 
     Windows are compared by 64-bit hashes, sorted within the row."""
     added = [*COUNTS, *MEASURES, "base_failed"]
@@ -71,27 +72,28 @@ def measure(docs: DataFrame) -> DataFrame:
             "dup_text_share": share("dup_text_share", "word_chars"),
             "repeat_share": share("n_repeat_words", "n_words"),
             "word_length": share("word_chars", "n_words"),
-            "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
+            "base_failed": (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
         })
         .drop("_words", "_windows", "_lines", "_at")
     )
 
 
-def thresholds(measured: DataFrame, fence: float = 3.0, least_docs: int = 100) -> DataFrame:
+def thresholds(measured: DataFrame, fence: float = 3.0, trust_docs: int = 100) -> DataFrame:
     """(group_lang, group_source, max_<measure>...) of every language and
     source: the third quartile plus `fence` times the spread between the
-    quartiles. Documents that fail the base rules don't count."""
+    quartiles. With `trust_docs` documents a group's own quartiles and those of
+    its language weigh the same. Documents that fail the base rules don't count."""
     sketches = [F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
     merged = [F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES]
     groups = saved(
         measured.filter(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("docs"), *sketches),
         "quality-sketches")
     of_lang = groups.groupBy(F.col("lang").alias("all_lang")).agg(*merged)
-    own = F.col("docs") >= least_docs
+    own = F.col("docs") / (F.col("docs") + trust_docs)
 
     def limit(name: str, least: float) -> Column:
-        sketch = F.when(own, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        at = lambda sketch, q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
+        low, high = (own * at(name, q) + (1 - own) * at(f"all_{name}", q) for q in (0.25, 0.75))
         return (high + fence * F.greatest(high - low, F.lit(least))).alias(f"max_{name}")
 
     return groups.join(of_lang, F.col("lang").eqNullSafe(F.col("all_lang"))).select(
@@ -99,14 +101,14 @@ def thresholds(measured: DataFrame, fence: float = 3.0, least_docs: int = 100) -
         *[limit(m, least) for m, least in MEASURES.items()])
 
 
-def judge(docs: DataFrame, fence: float = 3.0, least_docs: int = 100) -> DataFrame:
+def judge(docs: DataFrame, fence: float = 3.0, trust_docs: int = 100, least_words: int = 50) -> DataFrame:
     """(doc_id, counts, measures, base_failed, kept) of every document, with
     the columns of `docs` but its text.
 
     The measured rows are saved once: the thresholds and the verdicts both
     read them."""
-    measured = saved(measure(without(docs, "kept")).drop("text"), "quality-measures")
-    limits = saved(thresholds(measured, fence, least_docs), "quality-thresholds")
+    measured = saved(measure(without(docs, "kept"), least_words).drop("text"), "quality-measures")
+    limits = saved(thresholds(measured, fence, trust_docs), "quality-thresholds")
     beyond = F.lit(False)
     for m in MEASURES:
         beyond = beyond | F.coalesce(F.col(m) > F.col(f"max_{m}"), F.lit(False))
@@ -122,7 +124,8 @@ def keep_good(docs: DataFrame, **options) -> DataFrame:
 
     Rejected rows are found again by a hash of the whole row's id, group and
     text, so NULL or repeated ids do no harm."""
-    key = F.xxhash64("doc_id", "lang", "source", "text")
-    keyed = without(docs, "_row").withColumn("_row", key)
-    rejected = judge(keyed, **options).filter(~F.col("kept")).select("_row").distinct()
-    return without_keys(keyed, saved(rejected, "quality-rejected"), "_row").drop("_row")
+    docs, original = set_aside(docs, "_row")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "lang", "source", "text"))
+    judged = judge(keyed.select("_row", "lang", "source", "text"), **options)
+    rejected = judged.filter(~F.col("kept")).select("_row").distinct()
+    return original(without_keys(keyed, saved(rejected, "quality-rejected"), "_row"))

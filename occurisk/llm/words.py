@@ -38,3 +38,12 @@ def without(df, *names: str):
     that an operator can add its own."""
     taken = {n.lower() for n in names}
     return df.select([F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c.lower() not in taken])
+
+
+def set_aside(df, *names: str):
+    """`df` with its own columns of these names, compared as Spark does, under
+    other names, and a function that selects the original columns again."""
+    taken, columns = {n.lower() for n in names}, df.columns
+    other = {c: f"_own{i}" if c.lower() in taken else c for i, c in enumerate(columns)}
+    quoted = lambda c: F.col(f"`{c.replace('`', '``')}`")
+    return df.select([quoted(c).alias(other[c]) for c in columns]), lambda out: out.select([quoted(other[c]).alias(c) for c in columns])
