@@ -114,7 +114,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[float]], keep: Sequence[s
     return docs.mapInArrow(tag, T.StructType([*fields, *added]))
 
 
-def keep_known(docs: DataFrame, fence: float = 4.0, least_spread: float = 0.04) -> DataFrame:
+def keep_known(docs: DataFrame, fence: float = 6.0, least_spread: float = 0.05) -> DataFrame:
     """The rows of `docs` in a language that their labels teach.
 
     Scores rise with a text's length, so a text is compared with those of the
@@ -129,7 +129,8 @@ def keep_known(docs: DataFrame, fence: float = 4.0, least_spread: float = 0.04)
     low, high = (F.get("quartiles", F.lit(i)) for i in (0, 1))
     usual = found.groupBy("lang_pred", "size").agg(F.percentile_approx("score", [0.25, 0.75]).alias("quartiles")).select(
         "lang_pred", "size", (low - fence * F.greatest(high - low, F.lit(least_spread))).alias("least"))
-    rejected = found.join(usual, ["lang_pred", "size"]).filter("score < least").select("_row")
+    # One row for each learned language and power of two.
+    rejected = found.join(F.broadcast(usual), ["lang_pred", "size"]).filter("score < least").select("_row")
     unknown = found.filter(F.col("lang_pred") == UNKNOWN).select("_row")
     gone = saved(rejected.union(unknown).distinct(), "language-rejected")
     return original(without_keys(keyed, gone, "_row"))
