@@ -40,6 +40,7 @@ COUNTED_TYPES = pa.schema({"doc_id": pa.int64(), "learned": pa.bool_(), "n_token
 SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 END = b""  # follows the last word of a text, and stands before its first
 ONE = np.uint64(1)
+KEY_BITS = ~np.uint64(0xFE)  # 57 bits tell keys apart; seven less take a byte less to send
 
 
 def _keys(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -47,7 +48,7 @@ def _keys(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     `words` has the hash of each word and `pairs` the numbers of two."""
     both = words[pairs[:, 0]] * np.uint64(0x9E3779B97F4A7C15) + words[pairs[:, 1]]
     both = (both ^ (both >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.concatenate([words | ONE, (both ^ (both >> np.uint64(32))) & ~ONE])
+    return np.concatenate([words | ONE, (both ^ (both >> np.uint64(32))) & ~ONE]) & KEY_BITS
 
 
 def _pairs(texts: list[np.ndarray], words: int) -> tuple[np.ndarray, np.ndarray]:
