@@ -127,3 +127,28 @@ LATEST_ADVICE_FILES_SQL = (
     "SELECT path, file_id, run_id, written_at FROM advice_files "
     "QUALIFY row_number() OVER (PARTITION BY path ORDER BY written_at DESC, file_id DESC) = 1"
 )
+
+# Items of the table advice_texts (file_id, text): the section of a line is the
+# last header at or above it. SPACE is white space as advice parsing sees it.
+_SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_BREAK = r"\r\n|[\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
+ADVICE_ITEMS_SQL = f"""
+WITH pieces AS (
+  SELECT file_id, regexp_split_to_array(replace(replace(replace(replace(text, '#', ''), '**', ''), '|', ''), '---', ''), '{_BREAK}') AS lines
+  FROM advice_texts),
+split AS (
+  SELECT file_id, generate_subscripts(lines, 1) AS pos, regexp_replace(unnest(lines), '^{_SPACE}+|{_SPACE}+$', '', 'g') AS line FROM pieces),
+headed AS (
+  SELECT *, CASE WHEN starts_with(line, '1.') OR contains(lower(line), 'personnes exposées') THEN 1
+    WHEN starts_with(line, '2.') OR contains(lower(line), 'entreprises') THEN 2
+    WHEN starts_with(line, '3.') OR contains(lower(line), 'postes à préserver') OR contains(lower(line), 'postes a preserver') THEN 3 END AS header
+  FROM split WHERE line <> ''),
+placed AS (SELECT *, last_value(header IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY pos) AS section_no FROM headed),
+items AS (
+  SELECT file_id, pos, section_no, regexp_replace(regexp_replace(line, '^\\d+\\.{_SPACE}*', ''), '^-+{_SPACE}*', '') AS item
+  FROM placed WHERE header IS NULL AND section_no IS NOT NULL)
+SELECT file_id, section_no, row_number() OVER (PARTITION BY file_id, section_no ORDER BY pos) AS item_no,
+  regexp_replace(split_part(item, ':', 1), '{_SPACE}+$', '') AS job,
+  regexp_replace(substr(item, strpos(item, ':') + 1), '^{_SPACE}+', '') AS advice
+FROM items WHERE contains(item, ':')
+"""

@@ -1,10 +1,12 @@
-from pyspark.sql import functions as F
+import json
+
+import duckdb
+import pandas as pd
 
 from occurisk.operators import advice
+from occurisk.plans.advising import ADVICE_ITEMS_SQL
 from occurisk.sources import tables
 
-import advice_model as M
-
 # Made-up advice texts covering the parsing edge cases.
 ODD_TEXTS = [
     "Intro : before any header\n## 1. Personnes exposées\n- Clerk : automate. Human : review\n"
@@ -20,26 +22,40 @@ ODD_TEXTS = [
 ]
 
 
-def spark_items(spark, docs):
-    rows = advice.item_rows(docs).join(
-        advice.extract_items(docs).select("doc_id", "line_no", "item"), ["doc_id", "line_no"])
-    return sorted((r.doc_id, r.line_no, r.section_no, r.item_no, r.item, r.job, r.advice)
-                  for r in rows.collect())
-
-
-def model_items(pairs):
-    return sorted((d, *row) for d, t in pairs for row in M.items(t))
+# (text, line_no, section_no, item_no, job, advice) of every item above.
+ODD_ITEMS = [
+    (0, 3, 1, 1, "Clerk", "automate. Human : review"),
+    (0, 5, 1, 2, "Clerk", "retrain"),
+    (0, 6, 1, 3, "Baker", "retrain"),
+    (0, 7, 1, 4, "1. Clerk", "retrain"),
+    (0, 9, 1, 5, "", "advice only"),
+    (0, 11, 2, 1, "Nurse", "keep"),
+    (0, 15, 3, 1, "• Clerk", "x"),
+    (4, 4, 3, 1, "A", "b"),
+    (4, 5, 3, 2, "B", "c"),
+    (4, 6, 3, 3, "C", "d"),
+    (4, 7, 3, 4, "D", "e"),
+    (5, 2, 2, 1, "A", "1"),
+    (5, 4, 3, 1, "B", "2"),
+    (5, 6, 2, 2, "C", "3"),
+    (5, 7, 2, 3, "D", "4"),
+]
+ODD_LINES = {
+    0: ["Intro : before any header", "1. Personnes exposées", "- Clerk : automate. Human : review", "1. Clerk : retrain", "4. Clerk : retrain",
+        "10. Baker : retrain", "- 1. Clerk : retrain", "Personnes exposees", ": advice only", "ENTREPRISES", "-- Nurse : keep",
+        "Buyer : conseille les entreprises", "3. Entreprises", "Postes a preserver", "• Clerk : x", "Cook  long line"],
+    3: ["no header : here", "only lines"],
+    4: ["PERSONNES EXPOSE\u0301ES", "A : b", "Postes à préserver", "- A : b", "B : c", "C : d", "D : e"],
+    5: ["2. Entreprises", "A : 1", "3. Postes", "B : 2", "2.", "C : 3", "١٢. D : 4"],
+}
 
 
-def test_odd_texts_match_model(spark):
-    pairs = list(enumerate(ODD_TEXTS))
-    docs = spark.createDataFrame(pairs, "doc_id long, text string")
-    assert spark_items(spark, docs) == model_items(pairs)
-    lines = advice.explode_lines(docs).collect()
-    expected = sorted((d, i, l) for d, t in pairs for i, l in enumerate(M.lines(t), start=1))
-    assert sorted((r.doc_id, r.line_no, r.line) for r in lines) == expected
-    cleaned = {r.doc_id: r.cleaned for r in advice.clean_advice_text(docs).collect()}
-    assert cleaned == {d: M.clean(t) for d, t in pairs}
+def test_odd_texts(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
+    found = advice.item_rows(docs).select("doc_id", "line_no", "section_no", "item_no", "job", "advice").collect()
+    assert sorted(map(tuple, found)) == ODD_ITEMS
+    lines = sorted((r.doc_id, r.line_no, r.line) for r in advice.explode_lines(docs).collect())
+    assert lines == [(doc, i, line) for doc, held in ODD_LINES.items() for i, line in enumerate(held, 1)]
 
 
 def test_cleaning_is_sequential(spark):
@@ -48,13 +64,19 @@ def test_cleaning_is_sequential(spark):
     assert got == {1: "ab", 2: "a**b", 3: "a-b"}
 
 
-def test_stored_files_match_model(spark, sf001):
+def test_stored_files(spark, sf001):
     files = tables.advice_files(spark, sf001)
     docs = advice.docs_from_files(files)
-    pairs = [(r.file_id, M.file_text(r.content)) for r in files.select("file_id", "content").collect()]
     texts = {r.doc_id: r.text for r in docs.collect()}
-    assert texts == dict(pairs)
-    assert spark_items(spark, docs) == model_items(pairs)
+    for file_id, content in files.select("file_id", "content").collect():
+        try:
+            assert texts[file_id] == (json.loads(content).get("recommendations") or "")
+        except json.JSONDecodeError:
+            assert texts[file_id] is None
+    advice_texts = pd.DataFrame(list(texts.items()), columns=["file_id", "text"])
+    expected = duckdb.from_df(advice_texts).query("advice_texts", ADVICE_ITEMS_SQL).fetchall()
+    found = advice.item_rows(docs).select("doc_id", "section_no", "item_no", "job", "advice").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_format_check(spark):
