@@ -18,8 +18,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 
 The search looks for components, not for all pairs: it stops once all sets not
 yet queried belong together. Neighbourhoods larger than a block are dealt to
-several tasks; then one set of each local component is sent to the other blocks,
-and at last each set outside the largest component, so that no link is lost.
+several, neighbours side by side. A set then asks only those other blocks that
+hold a set with one of its segments and of another component: first one set of
+each local component, and at last, for each segment, all sets outside its largest
+component, so that no link is lost.
 
 Odd rows: a text that is NULL or has no word has an empty set and links with
 nothing. Fewer words than a shingle needs count as one shingle. Rows without an
@@ -37,7 +39,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window as W, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from occurisk.llm.graph import components
 from occurisk.llm.membership import with_keys, without_keys
@@ -238,53 +240,91 @@ def _search_block(size: int, percent: int):
 
 
 def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """`sets` (hood, part, set_id) with the component that `links` give."""
+    """`sets` with the component that `links` give."""
     named = components(links).select(F.col("node").alias("set_id"), "component")
     return sets.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
+def _blocks(sets: int) -> Column:
+    """How many blocks rows with n_shingles fill, at about `sets` sets and
+    BLOCK_SHINGLES shingles each."""
+    return F.ceil(F.greatest(F.count("*") / sets, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _deal(large: DataFrame, marks: DataFrame, blocks: int, block_sets: int) -> DataFrame:
+    """(set_id, doc_id, n_shingles, cell): sets of large neighbourhoods in
+    blocks. Sets with the same smallest segment lie side by side, so most
+    neighbours come into one block."""
+    nearest = marks.groupBy("set_id").agg(F.min("segment").alias("near"))
+    ranges = large.join(nearest, "set_id").repartitionByRange(max(1, blocks), "hood", "near", "set_id").withColumn("range", F.spark_partition_id())
+    ranges = saved(ranges.select("set_id", "doc_id", "n_shingles", "range"), "neighbour-ranges")
+    pieces = ranges.groupBy("range").agg(_blocks(2 * block_sets).alias("pieces"))
+    cell = F.col("range").cast("long") * (1 << 24) + F.pmod(F.xxhash64("set_id"), F.col("pieces"))
+    return ranges.join(pieces, "range").select("set_id", "doc_id", "n_shingles", cell.alias("cell"))
+
+
+def _asks(askers: DataFrame, placed: DataFrame) -> DataFrame:
+    """(set_id, to): the other blocks that hold a set with a segment of the
+    asking one, but of another component. Both have (segment, cell, component)."""
+    held = placed.groupBy("segment", F.col("cell").alias("to")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = askers.join(held, "segment").filter("to != cell and (low != component or high != component)")
+    return saved(met.select("set_id", "to").distinct(), "asks")
+
+
 def find_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, block_sets: int) -> DataFrame:
     """(a, b): links between set ids that join all similar sets. Blocks hold
     about `block_sets` sets and no more than about BLOCK_SHINGLES shingles."""
-    shared = sets.select("set_id", F.explode("segments").alias("segment"))
-    first = F.min("set_id").over(W.partitionBy("segment"))
-    neighbours = shared.select(F.col("set_id").alias("a"), first.alias("b")).filter("a != b").distinct()
-    hoods = components(neighbours).select(F.col("node").alias("set_id"), F.col("component").alias("hood"))
+    segments = sets.select("set_id", F.explode("segments").alias("segment"))
+    ends = segments.groupBy("segment").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first != last")
+    shared = with_keys(segments, saved(ends.drop("last"), "shared-segments"), "segment")
+    hoods = components(shared.select(F.col("set_id").alias("a"), F.col("first").alias("b"))).select(F.col("node").alias("set_id"), F.col("component").alias("hood"))
     holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     hoods = saved(hoods.join(holders, "set_id"), "neighbours")
-    blocks = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = hoods.groupBy("hood").agg(F.ceil(blocks).cast("int").alias("parts"))
-    members = saved(hoods.join(sizes, "hood").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")), "neighbourhoods")
-    texts = with_keys(docs.select("doc_id", "text"), members.drop("n_shingles"), "doc_id")
-    large = members.filter("parts > 1")
-    several = not large.isEmpty()
-    if several:
-        texts = saved(texts, "neighbour-texts")
-    search, cell = _search_block(size, percent), ["hood", "part"]
-    fields = ["set_id", "text", "component", "asks"]
-    own = texts.withColumn("component", F.col("set_id")).withColumn("asks", F.lit(False))
-    links = saved(own.select(*cell, *fields).groupBy(*cell).applyInArrow(search, LINKS), "links")
-    if not several:
+    sizes = saved(hoods.groupBy("hood").agg(_blocks(block_sets).alias("blocks")).filter("blocks > 1"), "large-neighbourhoods")
+    blocks = sizes.agg(F.sum("blocks")).first()[0]
+    members = hoods.withColumn("cell", F.col("hood"))
+    if blocks:
+        large = hoods.join(sizes, "hood")
+        marks = saved(shared.select("set_id", "segment").join(large.select("set_id"), "set_id").distinct(), "neighbour-segments")
+        large = saved(_deal(large, marks, blocks, block_sets), "neighbour-blocks")
+        members = members.join(sizes, "hood", "left_anti").select(*large.columns).union(large)
+    texts = with_keys(docs.select("doc_id", "text"), members.select("set_id", "doc_id", "cell"), "doc_id")
+    search = _search_block(size, percent)
+    own = texts.select("cell", "set_id", "text", F.col("set_id").alias("component"), F.lit(False).alias("asks"))
+    links = saved(own.groupBy("cell").applyInArrow(search, LINKS), "links")
+    if not blocks:
         return links
+    texts = saved(with_keys(docs.select("doc_id", "text"), large, "doc_id").select("set_id", "cell", "text"), "neighbour-texts")
 
-    def ask(chosen: DataFrame, joined: DataFrame) -> DataFrame:
-        """Send the chosen sets to all other blocks of their neighbourhood."""
+    def ask(asks: DataFrame, joined: DataFrame) -> DataFrame:
+        """Send sets to the blocks they ask. A block that many ask is searched
+        by several tasks, each with some of them."""
+        batches = asks.join(large.select("set_id", "n_shingles"), "set_id").groupBy(F.col("to").alias("cell")).agg(_blocks(block_sets).alias("batches"))
         known = texts.join(joined.select("set_id", "component"), "set_id")
-        asking = known.join(chosen.select("set_id"), "set_id").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        asking = asking.filter("to != part").select("hood", F.col("to").alias("part"), "set_id", "text", "component", F.lit(True).alias("asks"))
-        held = known.join(chosen.select("hood").distinct(), "hood", "left_semi").select(*cell, "set_id", "text", "component", F.lit(False).alias("asks"))
-        return saved(held.union(asking).groupBy(*cell).applyInArrow(search_asked, LINKS), "links")
+        every = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
+        fields = ["cell", "batch", "set_id", "text", "component", "asks"]
+        held = known.join(batches, "cell").withColumn("batch", every).withColumn("asks", F.lit(False)).select(*fields)
+        sent = known.drop("cell").join(asks.withColumnRenamed("to", "cell"), "set_id").join(batches, "cell").withColumn(
+            "batch", F.pmod(F.xxhash64("set_id"), F.col("batches")).cast("int")).withColumn("asks", F.lit(True)).select(*fields)
+        return saved(held.union(sent).groupBy("cell", "batch").applyInArrow(search_asked, LINKS), "links")
 
     def search_asked(block: pa.Table) -> pa.Table:
         return search(block) if any(block["asks"].to_pylist()) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
-    joined = saved(_joined(large, links), "joined")
-    heads = joined.groupBy("hood", "part", "component").agg(F.min("set_id").alias("set_id"))
-    links = links.union(ask(heads, joined))
-    joined = saved(_joined(large, links), "joined")
-    counted = joined.groupBy("hood", "component").count()
-    largest = counted.groupBy("hood").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    return links.union(ask(joined.join(largest, "hood").filter("component != largest"), joined))
+    joined = saved(_joined(large.select("set_id", "cell"), links), "joined")
+    placed = marks.join(joined, "set_id")
+    heads = joined.groupBy("cell", "component").agg(F.min("set_id").alias("head"))
+    askers = placed.join(heads, ["cell", "component"]).select("segment", "cell", "component", F.col("head").alias("set_id")).distinct()
+    asks = _asks(askers, placed)
+    if asks.isEmpty():
+        return links
+    links = links.union(ask(asks, joined))
+    joined = saved(_joined(large.select("set_id", "cell"), links), "joined")
+    placed = marks.join(joined, "set_id")
+    counted = placed.groupBy("segment", "component").count()
+    largest = counted.groupBy("segment").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    asks = _asks(placed.join(largest, "segment").filter("component != largest"), placed)
+    return links if asks.isEmpty() else links.union(ask(asks, joined))
 
 
 def link(docs: DataFrame, size: int = 5, percent: int = 80, block_sets: int = 1000) -> DataFrame:
