@@ -1,7 +1,7 @@
 """Deterministic WARC writer and reader.
 
-Records are range-sorted by page id into shards of about equal size, each
-written by one task. A file is closed when its compressed size reaches a limit,
+Records are range-sorted by page id, and by a hash where many share one, into
+shards of about equal size, each written by a task of its own. A file is closed when its compressed size reaches a limit,
 and is named by its shard and number. Headers and digests are made anew from
 the payload, every record is a gzip member of its own, and nothing depends on
 the clock, so a repeated run writes the same bytes. A task writes under a
@@ -14,7 +14,7 @@ it and the others point there.
 
 Odd rows: a NULL html is an empty payload, a NULL url an empty target. Pages
 without an id come first and are kept as such. Repeated rows give a record
-each. An empty table gives an empty manifest and no file.
+each; those that agree in all columns share a shard. An empty table gives an empty manifest and no file.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,44 +69,67 @@ def record(page_id: int | None, url: str, payload: bytes, digest: str, keeper: i
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _shards(pages: DataFrame, shard_bytes: int, ids_per_shard: int = 100, most_ids: int = 1_000_000) -> list[int]:
-    """First page id of every shard but the first, from ids chosen by their
-    hash: about 100 for a shard, and about a million in all at most."""
-    size = pages.agg(F.count("page_id").alias("rows"), F.sum(F.octet_length(text_or_empty(F.col("html")))).alias("bytes")).first()
+def opened(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder. Hadoop's names for S3 are taken too."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
+class Shards:
+    """Ranges of (page id, hash) of about equal size, each starting at a bound."""
+
+    def __init__(self, ids: np.ndarray, hashes: np.ndarray):
+        self.ids, self.hashes = ids, hashes
+
+    def of(self, page: np.ndarray, tie: np.ndarray) -> np.ndarray:
+        """The range of each row: how many bounds do not come after it."""
+        low, high = np.searchsorted(self.ids, page, "left"), np.searchsorted(self.ids, page, "right")
+        found = low.copy()
+        for start in np.unique(low[high > low]):  # ids that a bound names
+            rows = (low == start) & (high > low)
+            found[rows] += np.searchsorted(self.hashes[start:high[rows][0]], tie[rows], "right")
+        return found
+
+
+def _shards(rows: DataFrame, shard_bytes: int, rows_per_shard: int = 100, most_rows: int = 1_000_000) -> Shards:
+    """Shards cut at rows chosen by their hash: about 100 for each, and about a
+    million in all at most."""
+    size = rows.agg(F.count("*").alias("rows"), F.sum(F.octet_length("html")).alias("bytes")).first()
     shards = -(-(size["bytes"] or 0) // shard_bytes)
     if shards < 2:
-        return []
-    every = max(1, size["rows"] // min(shards * ids_per_shard, most_ids))
-    ids = pages.select("page_id").filter(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)
-    sample = np.sort(np.array([r[0] for r in ids.filter("page_id is not null").collect()], np.int64))
-    return np.unique(sample[np.arange(1, shards) * len(sample) // shards]).tolist() if len(sample) else []
+        return Shards(np.empty(0, np.int64), np.empty(0, np.int64))
+    every = max(1, size["rows"] // min(shards * rows_per_shard, most_rows))
+    sample = rows.filter(F.pmod(F.xxhash64("place", "tie"), F.lit(every)) == 0).select("place", "tie").toArrow()
+    pairs = np.array(sorted(set(zip(sample["place"].to_pylist(), sample["tie"].to_pylist()))), np.int64).reshape(-1, 2)
+    bounds = pairs[np.unique(np.arange(1, shards) * len(pairs) // shards)] if len(pairs) else pairs
+    return Shards(bounds[:, 0].copy(), bounds[:, 1].copy())
 
 
-def write(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, file_bytes: int = 1 << 30, dedup_bytes: int = 1000,
+def write(pages: DataFrame, folder: str, shard_bytes: int = 128 << 20, file_bytes: int = 16 << 20, dedup_bytes: int = 1000,
           date: str = DATE) -> DataFrame:
     """Write `pages` (page_id, url, html) as archives to the new `folder`, and
     return the manifest."""
     pages = pages.select("page_id", text_or_empty(F.col("url")).alias("url"), text_or_empty(F.col("html")).alias("html"))
+    pages = pages.withColumn("place", F.coalesce("page_id", F.lit(-(2**63)))).withColumn("tie", F.xxhash64("html", "url"))
     hashed = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     heads = (
         hashed.filter(F.octet_length("html") >= dedup_bytes).groupBy("digest")
         .agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
     )
-    bounds = np.array(_shards(pages, shard_bytes), np.int64)
+    shards = _shards(pages, shard_bytes)
 
     @F.pandas_udf("int")
-    def shard_of(page_id: pd.Series) -> pd.Series:
-        return pd.Series(np.where(page_id.isna(), 0, np.searchsorted(bounds, page_id.fillna(0).astype("int64"), side="right")), dtype="int32")
+    def shard_of(place: pd.Series, tie: pd.Series) -> pd.Series:
+        return pd.Series(shards.of(place.to_numpy(), tie.to_numpy()), dtype="int32")
 
     is_copy = F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.col("page_id"))
     rows = (
         hashed.join(saved(heads, "repeated-payloads"), "digest", "left").withColumn("is_copy", is_copy)
-        .withColumn("shard", shard_of("page_id")).select("shard", "page_id", "digest", "url", "html", "keeper", "is_copy")
-        .repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+        .withColumn("shard", shard_of("place", "tie")).select("shard", "page_id", "tie", "digest", "url", "html", "keeper", "is_copy")
+        .repartitionById(len(shards.ids) + 1, "shard").sortWithinPartitions("shard", "page_id", "tie", "digest", "url")
     )
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        disk, root = fs.FileSystem.from_uri(folder)
+        disk, root = opened(folder)
         disk.create_dir(root, recursive=True)
         done, name, out, shard, number, size, count, digest = [], "", None, None, 0, 0, 0, None
         mine = f"tmp-{TaskContext.get().taskAttemptId()}"
@@ -153,17 +177,18 @@ def members(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]
             yield head, block
 
 
-def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+def read(spark: SparkSession, folder: str, payloads: bool = True, task_bytes: int = 64 << 20) -> DataFrame:
     """The records of the archives that the manifest in `folder` lists.
 
     Each digest is checked against the stored bytes. A copy has no payload of
     its own; its size and digest are those of the page it refers to. Without
-    `payloads` that column is NULL."""
+    `payloads` that column is NULL. A task reads about `task_bytes` of archives,
+    or less if there are cores to spare."""
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
                         "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()})
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        disk, root = fs.FileSystem.from_uri(folder)
+        disk, root = opened(folder)
         for batch in batches:
             for name in batch.column("file").to_pylist():
                 rows, held = [], 0
@@ -184,5 +209,7 @@ def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
-    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInArrow(parse, RECORD)
+    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
+    size = files.agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).first()
+    tasks = min(size["files"], max((size["bytes"] or 0) // task_bytes, spark.sparkContext.defaultParallelism))
+    return files.select("file").repartitionByRange(max(1, tasks), "file").mapInArrow(parse, RECORD)
