@@ -68,10 +68,12 @@ def hashed_lines(messages: DataFrame, within: Sequence[str]) -> DataFrame:
     """(within..., message_id, level, hash, span, size, times): the distinct
     lines and passages of each message. Spans number ranges of messages in order."""
     text = normalised(F.col("x.line"))
-    lines = parse(messages.filter("message_id is not null"), within).select(*within, "message_id", F.explode(F.concat("lines", passages(F.col("lines")))).alias("x")).select(
-        *within, "message_id", "x.level", F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
-    ranges = lines.filter("size > 0").repartitionByRange(*within, "message_id").withColumn("span", F.spark_partition_id())
-    return saved(ranges.groupBy(*within, "message_id", "level", "hash", "span").agg(F.first("size").alias("size"), F.count("*").alias("times")), "lines")
+    ranges = messages.filter("message_id is not null").select(*within, "message_id", "text").repartitionByRange(*within, "message_id")
+    place = [*within, "span"]
+    lines = parse(ranges.withColumn("span", F.spark_partition_id()), place).select(
+        *place, "message_id", F.explode(F.concat("lines", passages(F.col("lines")))).alias("x")).select(
+        *place, "message_id", "x.level", F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+    return saved(lines.filter("size > 0").groupBy(*within, "message_id", "level", "hash", "span").agg(F.first("size").alias("size"), F.count("*").alias("times")), "lines")
 
 
 def trace(lines: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -101,12 +103,14 @@ def link(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     that a message shares with those it quotes."""
     within = list(within)
     lines, quote = hashed_lines(messages, within), [*within, "message_id", "level"]
-    levels = trace(lines, within).groupBy(*quote).agg(
-        F.collect_set("source_id").alias("sources"), F.collect_list(F.struct("hash", "size", "uses", F.col("source_id").alias("latest"))).alias("quoted"))
-    # A source wrote the lines traced to it, none of those traced to earlier messages, and maybe some traced to later ones.
-    pairs = saved(levels.select(*quote, F.explode("sources").alias("source_id"), "quoted").select(*quote, "source_id", F.inline("quoted"))
-                  .filter("source_id <= latest"), "quoted-lines")
-    wrote, maybe = pairs.filter("source_id = latest"), pairs.filter("source_id < latest")
+    wrote = saved(trace(lines, within), "quoted-lines").select(*quote, "source_id", "hash", "size", "uses")
+    # A source wrote the lines traced to it, none of those traced to earlier messages, and maybe some
+    # traced to later ones, if those were written more than once.
+    again = F.when(F.col("uses") > 1, F.struct("hash", "size", "uses", F.col("source_id").alias("latest")))
+    levels = wrote.groupBy(*quote).agg(F.collect_set("source_id").alias("sources"), F.collect_list(again).alias("repeated"))
+    maybe = levels.filter(F.size("repeated") > 0).select(*quote, F.explode("sources").alias("source_id"), "repeated").select(
+        *quote, "source_id", F.inline("repeated")).filter("source_id < latest").drop("latest")
+    maybe = saved(maybe, "repeated-lines")
     if not maybe.isEmpty():
         written = lines.filter("level = 0").select(*within, F.col("message_id").alias("source_id"), "hash")
         wrote = wrote.unionByName(joined(maybe, written, [*within, "source_id", "hash"], "left_semi"))
