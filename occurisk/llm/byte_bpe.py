@@ -29,7 +29,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from occurisk.llm.packing import gather, pack, squeeze, stretch, text_blocks, typed_rows, unpack
+from occurisk.llm.packing import gather, pack, squeeze, stretch, text_blocks, typed_rows, unpack, word_buckets
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHOLE = r"(?s:.+)"  # a pre-token is encoded as one piece
@@ -52,7 +52,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
     kept = [T.StructField(f"_keep{i}", docs.schema[c].dataType) for i, c in enumerate(keep)]
     parts = T.StructType([*T.StructType.fromDDL(PARTS), *kept])
     names = [f.name for f in parts]
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = word_buckets(docs)
     shared = spark.sparkContext.broadcast(ranks)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

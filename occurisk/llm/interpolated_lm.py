@@ -28,7 +28,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from occurisk.llm.packing import pack, text_blocks, typed_rows, unpack
+from occurisk.llm.packing import pack, text_blocks, typed_rows, unpack, word_buckets
 from occurisk.session import saved
 
 PARTS = "_block long, _bucket int, doc_id long, learned boolean, _text binary, _words binary, _keys binary, _counts binary, _new long"
@@ -189,7 +189,7 @@ def score(docs: DataFrame, held_out: Column, block_chars: int = 16_000_000) -> D
     of every row of `docs` (doc_id, text): log10 probabilities by single words
     with add-one counts, and by the mixture. Only rows that are not `held_out`
     are learned from."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = word_buckets(docs)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~F.coalesce(held_out, F.lit(False))).alias("learned"))
     counted = saved(
         rows.mapInArrow(_split(buckets, block_chars), PARTS).repartition(buckets, "_bucket").mapInArrow(_sum_counts, PARTS)

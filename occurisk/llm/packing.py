@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -63,3 +64,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator
 def typed_rows(types: pa.Schema, count: int, **columns: pa.Array) -> pa.RecordBatch:
     """A batch with these columns, and NULL in the others of `types`."""
     return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(count, f.type) for f in types], schema=types)
+
+
+def word_buckets(docs: DataFrame, bucket_bytes: int = 256 << 20) -> int:
+    """Into how many buckets to deal the words of `docs`: one for each
+    `bucket_bytes` of text, so that a bucket fits a task however large the
+    corpus is, and no fewer than the session's shuffle partitions."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))

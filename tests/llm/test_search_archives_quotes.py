@@ -59,6 +59,19 @@ def test_a_repeated_run_writes_the_same_bytes(spark):
     assert warc.write(table.limit(0), work_dir(spark, "archive-test")).count() == 0
 
 
+def test_pages_that_share_an_id_are_dealt_to_several_shards(spark):
+    rows = [(i % 2 or None, f"http://a.org/{i}", str(i) * 300) for i in range(400)]
+    manifest = warc.write(spark.createDataFrame(rows, "page_id long, url string, html string"), work_dir(spark, "archive-test"), shard_bytes=40_000)
+    sizes = [r.records for r in manifest.collect()]
+    assert sum(sizes) == 400 and len(sizes) > 5 and max(sizes) < 150
+
+
+def test_shards_follow_the_order_of_ids_and_hashes():
+    shards = warc.Shards(np.array([3, 5, 5, 9]), np.array([0, -2, 4, 7]))
+    rows = [(2, 9), (3, -1), (3, 0), (5, -3), (5, -2), (5, 3), (5, 4), (6, 0), (9, 6), (9, 7), (10, 0)]
+    assert shards.of(*np.array(rows).T).tolist() == [0, 0, 1, 1, 2, 2, 3, 3, 3, 4, 4]
+
+
 def test_record_headers():
     data = warc.record(7, "http://a.org/x y", b"<p>", hashlib.sha1(b"<p>").hexdigest(), None, False)
     head, block = next(warc.members(__import__("io").BytesIO(gzip.compress(data))))
@@ -129,6 +142,14 @@ def test_messages_without_a_list_are_kept_and_linked(spark):
         (box, *r) for box in ("", "a") for r in [(1, 1, 0, None), (2, 2, 0, None), (3, 1, 1, 1)]]
 
 
+def test_a_digest_of_many_messages(spark):
+    # Made up for this test: message 50 quotes a line of each earlier one, and two of message 7, which 9 repeats.
+    rows = [(i, f"Point number {i}\nI agree" if i in (7, 9) else f"Point number {i}") for i in range(50)]
+    rows.append((50, "\n".join([f"> Point number {i}" for i in range(50)] + ["> I agree"])))
+    found = quotes.link(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert [(r.message_id, r.level, r.source_id, r.lines) for r in found] == [(50, 1, 9, 2)]
+
+
 def test_long_thread_and_empty_table(spark):
     rows = [(i, f"> line {i - 1}\nline {i}") for i in range(100)]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string"))
