@@ -20,8 +20,9 @@ The search looks for components, not for all pairs: it stops once all sets not
 yet queried belong together. Neighbourhoods larger than a block are dealt to
 several, neighbours side by side. A set then asks only those other blocks that
 hold a set with one of its segments and of another component: first one set of
-each local component, and at last, for each segment, all sets outside its largest
-component, so that no link is lost.
+each local component asks the first such block of each segment, which joins large
+groups of copies, and at last, for each segment, all sets outside its largest
+component ask all such blocks, so that no link is lost.
 
 Odd rows: a text that is NULL or has no word has an empty set and links with
 nothing. Fewer words than a shingle needs count as one shingle. Rows without an
@@ -255,7 +256,7 @@ def _deal(large: DataFrame, marks: DataFrame, blocks: int, block_sets: int) -> D
     """(set_id, doc_id, n_shingles, cell): sets of large neighbourhoods in
     blocks. Sets with the same smallest segment lie side by side, so most
     neighbours come into one block."""
-    nearest = marks.groupBy("set_id").agg(F.min("segment").alias("near"))
+    nearest = marks.select("set_id", F.array_min("segments").alias("near"))
     ranges = large.join(nearest, "set_id").repartitionByRange(max(1, blocks), "hood", "near", "set_id").withColumn("range", F.spark_partition_id())
     ranges = saved(ranges.select("set_id", "doc_id", "n_shingles", "range"), "neighbour-ranges")
     pieces = ranges.groupBy("range").agg(_blocks(2 * block_sets).alias("pieces"))
@@ -263,10 +264,13 @@ def _deal(large: DataFrame, marks: DataFrame, blocks: int, block_sets: int) -> D
     return ranges.join(pieces, "range").select("set_id", "doc_id", "n_shingles", cell.alias("cell"))
 
 
-def _asks(askers: DataFrame, placed: DataFrame) -> DataFrame:
+def _asks(askers: DataFrame, placed: DataFrame, first: bool) -> DataFrame:
     """(set_id, to): the other blocks that hold a set with a segment of the
-    asking one, but of another component. Both have (segment, cell, component)."""
+    asking one, but of another component; with `first`, only the first block
+    that holds the segment. Both have (segment, cell, component)."""
     held = placed.groupBy("segment", F.col("cell").alias("to")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    if first:
+        held = held.groupBy("segment").agg(F.min(F.struct("to", "low", "high")).alias("held")).select("segment", "held.*")
     met = askers.join(held, "segment").filter("to != cell and (low != component or high != component)")
     return saved(met.select("set_id", "to").distinct(), "asks")
 
@@ -285,7 +289,8 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, block_
     members = hoods.withColumn("cell", F.col("hood"))
     if blocks:
         large = hoods.join(sizes, "hood")
-        marks = saved(shared.select("set_id", "segment").join(large.select("set_id"), "set_id").distinct(), "neighbour-segments")
+        marks = shared.groupBy("set_id").agg(F.collect_set("segment").alias("segments"))
+        marks = saved(marks.join(large.select("set_id"), "set_id"), "neighbour-segments")
         large = saved(_deal(large, marks, blocks, block_sets), "neighbour-blocks")
         members = members.join(sizes, "hood", "left_anti").select(*large.columns).union(large)
     texts = with_keys(docs.select("doc_id", "text"), members.select("set_id", "doc_id", "cell"), "doc_id")
@@ -311,19 +316,21 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, block_
     def search_asked(block: pa.Table) -> pa.Table:
         return search(block) if any(block["asks"].to_pylist()) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
-    joined = saved(_joined(large.select("set_id", "cell"), links), "joined")
-    placed = marks.join(joined, "set_id")
-    heads = joined.groupBy("cell", "component").agg(F.min("set_id").alias("head"))
-    askers = placed.join(heads, ["cell", "component"]).select("segment", "cell", "component", F.col("head").alias("set_id")).distinct()
-    asks = _asks(askers, placed)
-    if asks.isEmpty():
-        return links
-    links = links.union(ask(asks, joined))
-    joined = saved(_joined(large.select("set_id", "cell"), links), "joined")
-    placed = marks.join(joined, "set_id")
+    def place(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sets with what `links` join them to, and that for each segment."""
+        joined = saved(_joined(marks.join(large.select("set_id", "cell"), "set_id"), links), "joined")
+        return joined, joined.select("set_id", "cell", "component", F.explode("segments").alias("segment"))
+
+    joined, placed = place(links)
+    heads = joined.groupBy("cell", "component").agg(F.min("set_id").alias("set_id"))
+    asks = _asks(heads.join(joined.select("set_id", "segments"), "set_id").withColumn("segment", F.explode("segments")), placed, first=True)
+    if not asks.isEmpty():
+        links = links.union(ask(asks, joined))
+        joined, placed = place(links)
     counted = placed.groupBy("segment", "component").count()
-    largest = counted.groupBy("segment").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    asks = _asks(placed.join(largest, "segment").filter("component != largest"), placed)
+    mixed = counted.groupBy("segment").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+    outside = placed.join(mixed.filter("components > 1"), "segment").filter("component != largest")
+    asks = _asks(outside, placed, first=False)
     return links if asks.isEmpty() else links.union(ask(asks, joined))
 
 
