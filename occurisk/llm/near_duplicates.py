@@ -1,20 +1,24 @@
 """Similarity join of documents on word shingles, exact at its threshold.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches
-`percent`. The join has three steps.
+`percent`. The join has four steps.
 
-1. Equal sets become one. Each set is cut into segments by hash, one more than
+1. Equal sets become one. Sets too much of which no other set has are dropped:
+   all shingles have one order, and linked sets have several of their first
+   shingles in common. So only those first ones are compared, and most texts of
+   a corpus end here.
+2. Each set left is cut into segments by hash, one more than
    two linked sets can differ in, so linked sets share a whole segment. Sets
    that share one are neighbours, and only connected neighbours can link. A
    segment holds several shingles, and shingles that many texts of a sample
    share are left out of it where enough others remain, so a common passage
    does not make documents neighbours. The sample affects speed alone: linked
    sets share a segment whatever is left out.
-2. Within a neighbourhood a T-occurrence search finds the links. An inverted
+3. Within a neighbourhood a T-occurrence search finds the links. An inverted
    list holds the sets with a shingle. DivideSkip merges a query's short lists
    with a heap and probes the long ones by bisection for the sets that came up,
    until the required overlap is reached or out of reach.
-3. Links are joined into components.
+4. Links are joined into components.
 
 The search looks for components, not for all pairs: it stops once all sets not
 yet queried belong together. Neighbourhoods larger than a block are dealt to
@@ -44,7 +48,8 @@ from occurisk.llm.membership import with_keys, without_keys
 from occurisk.llm.words import set_aside
 from occurisk.session import saved
 
-SETS = "doc_id long, n_shingles long, set_id long, segments array<long>"
+SETS = "doc_id long, n_shingles long, set_id long, least long, first array<long>"
+SEGMENTS = "set_id long, segments array<long>"
 LINKS = "a long, b long"
 BLOCK_SHINGLES = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -76,6 +81,31 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def without_common(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common) or not len(shingles):
+        return shingles
+    near = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)]
+    return shingles[near != shingles]
+
+
+def least_shared(size: int) -> int:
+    """How many of their first shingles two linked sets share, the smaller of
+    which has `size`."""
+    return 1 + size // 10
+
+
+def first_shingles(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, those in `common` coming last. At most
+    100 - `percent` % of a set may be missing from a linked one, so the first
+    `least_shared` shingles that both have are among these."""
+    size = len(shingles)
+    length = size - -(-percent * size // 100) + least_shared(size) if size else 0
+    rest = without_common(shingles, common)
+    if len(rest) < length:
+        rest = np.concatenate((rest, np.setdiff1d(shingles, rest, assume_unique=True)))
+    return rest[:length]
+
+
 class Segments:
     """Segment hashes that two sets share if they link.
 
@@ -108,10 +138,7 @@ class Segments:
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
         size = len(shingles)
-        found, rest = [np.empty(0, np.uint64)], shingles
-        if len(self.common) and size:
-            near = self.common[np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)]
-            rest = shingles[near != shingles]
+        found, rest = [np.empty(0, np.uint64)], without_common(shingles, self.common)
         for group in range(self.class_of(size), self.class_of(size * 100 // self.percent) + 1) if size else ():
             apart = 2 * (self.first[group + 1] - 1) * (100 - self.percent) // (100 + self.percent)
             count, cut = self.count(group, apart), 0
@@ -144,24 +171,43 @@ def common_shingles(docs: DataFrame, size: int, sample_docs: int = 10_000, least
     return np.sort(found["shingle"].to_numpy().astype(np.uint64))
 
 
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(v) for v in values])))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, np.uint64), *values]).astype(np.int64)))
+
+
 def _describe(size: int, percent: int, common: np.ndarray):
+    """The set of each text: its size and id, its first shingles, and how many of
+    them another set must have to link."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = Segments(percent, common)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                counts, ids, segments = [], [], []
+                counts, ids, first = [], [], []
                 for shingles in shingle_sets(part.column("text").to_pylist(), size):
                     counts.append(len(shingles))
                     ids.append(set_id(shingles) if len(shingles) else None)
-                    segments.append(cutter.of(shingles).astype(np.int64))
-                offsets = np.concatenate(([0], np.cumsum([len(s) for s in segments])))
-                listed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(segments), pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()), listed],
-                                                 names=["doc_id", "n_shingles", "set_id", "segments"])
+                    first.append(first_shingles(shingles, percent, common))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
+                                                  pa.array([least_shared(-(-percent * n // 100)) for n in counts], pa.int64()), _lists(first)],
+                                                 names=["doc_id", "n_shingles", "set_id", "least", "first"])
     return describe
 
 
+def _cut(size: int, percent: int, common: np.ndarray):
+    """The segments of the sets (set_id, text)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = Segments(percent, common)
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                named = zip(part.column("set_id").to_pylist(), shingle_sets(part.column("text").to_pylist(), size))
+                rows = [(i, cutter.of(s)) for i, s in named if set_id(s) == i]  # an id may have other texts too
+                yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()), _lists([s for _, s in rows])],
+                                                 names=["set_id", "segments"])
+    return cut
+
+
 class Lists:
     """Inverted lists of a block's sets, searched with DivideSkip."""
 
@@ -243,14 +289,28 @@ def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
     return sets.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def find_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, block_sets: int) -> DataFrame:
+def linkable(sets: DataFrame) -> DataFrame:
+    """(set_id, doc_id, n_shingles) of the sets that share enough of their first
+    shingles with others to link. Copies of a set count as one."""
+    each = sets.select("set_id", F.explode("first").alias("shingle"))
+    held = W.partitionBy("shingle")
+    shared = each.select("set_id", (F.min("set_id").over(held) != F.max("set_id").over(held)).alias("shared")).filter("shared")
+    shared = shared.groupBy("set_id").agg(F.count("*").alias("shared"))
+    holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
+                                         F.sum("least").alias("least"))  # each copy counts its shingles again
+    return holders.join(shared, "set_id").filter("shared >= least").select("set_id", "doc_id", "n_shingles")
+
+
+def find_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, block_sets: int, common: np.ndarray) -> DataFrame:
     """(a, b): links between set ids that join all similar sets. Blocks hold
     about `block_sets` sets and no more than about BLOCK_SHINGLES shingles."""
-    shared = sets.select("set_id", F.explode("segments").alias("segment"))
+    holders = saved(linkable(sets), "linkable-sets")
+    texts = with_keys(docs.select("doc_id", "text"), holders.select("doc_id", "set_id"), "doc_id")
+    cut = saved(texts.select("set_id", "text").mapInArrow(_cut(size, percent, common), SEGMENTS), "segments")
+    shared = cut.select("set_id", F.explode("segments").alias("segment"))
     first = F.min("set_id").over(W.partitionBy("segment"))
     neighbours = shared.select(F.col("set_id").alias("a"), first.alias("b")).filter("a != b").distinct()
     hoods = components(neighbours).select(F.col("node").alias("set_id"), F.col("component").alias("hood"))
-    holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     hoods = saved(hoods.join(holders, "set_id"), "neighbours")
     blocks = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
     sizes = hoods.groupBy("hood").agg(F.ceil(blocks).cast("int").alias("parts"))
@@ -292,9 +352,10 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, block_sets: int = 10
     text): the size of its set of `size`-word shingles and the smallest id that
     links reach, its own included."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = saved(docs.mapInArrow(_describe(size, percent, common_shingles(docs, size)), SETS), "shingle-sets")
+    common = common_shingles(docs, size)
+    sets = saved(docs.mapInArrow(_describe(size, percent, common), SETS), "shingle-sets")
     full = sets.filter("set_id is not null")
-    named = components(find_links(docs, full, size, percent, block_sets)).select(F.col("node").alias("set_id"), "component")
+    named = components(find_links(docs, full, size, percent, block_sets, common)).select(F.col("node").alias("set_id"), "component")
     groups = full.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(named, "set_id", "left")
     groups = saved(groups.withColumn("component", F.coalesce("component", "set_id")), "set-components")
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))

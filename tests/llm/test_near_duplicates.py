@@ -80,3 +80,24 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in graph.components(edges).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+@pytest.mark.parametrize("percent", [70, 80, 90, 100])
+def test_linked_sets_share_first_shingles(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 9, 10, 11, 50, 200, 1000]:
+        for _ in range(30):
+            pool = np.unique(rng.integers(0, 2**63, 2 * size + 2, dtype=np.uint64))
+            one = pool[rng.permutation(len(pool))[:size]]
+            other = one[:-(-percent * size // 100)]
+            common = np.sort(one[::3])
+            first = [set(near_duplicates.first_shingles(np.sort(s), percent, common).tolist()) for s in (one, other)]
+            assert len(first[0] & first[1]) >= near_duplicates.least_shared(len(other))
+
+
+def test_texts_that_share_a_passage_are_not_compared(documents):
+    """Made-up texts: all have a tenth in common, and two are near copies."""
+    texts = [" ".join(["shared%d" % i for i in range(20)] + ["own%d-%d" % (n, i) for i in range(180)]) for n in range(30)]
+    docs = documents([*enumerate(texts), (30, texts[7] + " end")])
+    sets = docs.select("doc_id", "text").mapInArrow(near_duplicates._describe(5, 80, np.empty(0, np.uint64)), near_duplicates.SETS)
+    assert sorted(r.doc_id for r in near_duplicates.linkable(sets).collect()) == [7, 30]
