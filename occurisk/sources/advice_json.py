@@ -2,7 +2,9 @@
 
 Each stored file is one JSON object, usually indented over many lines, whose
 key 'recommendations' holds the advice text. Files are read whole and parsed as
-a column, so a malformed file yields NULL text instead of failing the job.
+a column, so a malformed file yields NULL text instead of failing the job. The
+files are small and many: one task reads about FILES_PER_TASK of them, and each
+is opened once.
 Spark's readers skip files of zero bytes; those are added from the listing."""
 
 from __future__ import annotations
@@ -12,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurisk.functions import jsontext
+from occurisk.session import saved
 
 DOCS_SCHEMA = "path string, recommendations string"
+FILES_PER_TASK = 1000
 
 
 def read_advice_docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,13 +31,16 @@ def read_advice_docs(spark: SparkSession, folder: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], DOCS_SCHEMA)
         raise
-    listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "_file string")
-    empty = listed.join(raw.select("_file"), "_file", "left_anti").withColumn("content", F.lit(""))
+    names = raw.inputFiles()
+    tasks = max(spark.sparkContext.defaultParallelism, -(-len(names) // FILES_PER_TASK))
+    found = saved(jsontext.with_advice_text(raw.coalesce(tasks), out="recommendations").select("_file", "recommendations"), "advice-texts")
+    listed = spark.createDataFrame([(name,) for name in names], "_file string")
+    empty = listed.join(found, "_file", "left_anti").withColumn("recommendations", F.lit(None).cast("string"))
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     local = F.regexp_replace(decoded, SCHEME_PATTERN, "")
     root = _path_part(folder)
     relative = F.when(local.startswith(root), F.substring(local, len(root) + 1, 1 << 30)).otherwise(local)
-    return jsontext.with_advice_text(raw.union(empty), out="recommendations").select(relative.alias("path"), "recommendations")
+    return found.union(empty).select(relative.alias("path"), "recommendations")
 
 
 SCHEME_PATTERN = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"

@@ -114,3 +114,12 @@ def test_advice_docs(spark, tmp_dir):
 
 def test_missing_advice_folder_gives_no_rows(spark, tmp_dir):
     assert advice_json.read_advice_docs(spark, os.path.join(tmp_dir, "absent")).count() == 0
+
+
+def test_tasks_read_many_advice_files_each(spark, tmp_dir):
+    for i in range(200):
+        with open(os.path.join(tmp_dir, f"{i}.json"), "w") as fh:
+            fh.write(json.dumps({"recommendations": str(i)}) if i else "")
+    docs = advice_json.read_advice_docs(spark, tmp_dir)
+    assert {r.path: r.recommendations for r in docs.collect()} == {f"{i}.json": str(i) if i else None for i in range(200)}
+    assert len(docs.inputFiles()) <= spark.sparkContext.defaultParallelism
