@@ -28,6 +28,7 @@ from occurisk import schema as S
 from occurisk.session import saved
 
 HEAD_BYTES = 1 << 14
+ROWS_PER_FILE = 250_000  # about 100 MB of job records
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -122,8 +123,9 @@ def type_landed_text(raw_text: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV folder, replacing what was there."""
-    (df.write.mode("overwrite").option("header", True)
+    """Write a header CSV folder, replacing what was there. One task reads a
+    whole file, so no file gets more than ROWS_PER_FILE rows."""
+    (df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", ROWS_PER_FILE)
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_FORMAT)

@@ -123,3 +123,11 @@ def test_tasks_read_many_advice_files_each(spark, tmp_dir):
     docs = advice_json.read_advice_docs(spark, tmp_dir)
     assert {r.path: r.recommendations for r in docs.collect()} == {f"{i}.json": str(i) if i else None for i in range(200)}
     assert len(docs.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_written_csv_files_are_bounded(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(jobs_csv, "ROWS_PER_FILE", 2)
+    curated, _ = quality.curate(frame(spark, [record(record_id=i) for i in range(9)]).coalesce(1))
+    jobs_csv.write_curated_jobs(curated, tmp_dir)
+    assert len([n for n in os.listdir(tmp_dir) if n.endswith(".csv")]) == 5
+    assert sorted(r.record_id for r in jobs_csv.read_curated_jobs(spark, tmp_dir).collect()) == list(range(9))
