@@ -125,6 +125,22 @@ def test_tasks_read_many_advice_files_each(spark, tmp_dir):
     assert len(docs.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
+def test_folders_of_advice_files_share_tasks(spark, tmp_dir):
+    for i in range(200):
+        os.makedirs(os.path.join(tmp_dir, f"run {i}%2F/all"))
+        for name in ("a.json", "_kept.json", ".a.json.crc"):
+            with open(os.path.join(tmp_dir, f"run {i}%2F/all/{name}"), "w") as fh:
+                fh.write(json.dumps({"recommendations": str(i)}) if i else "")
+    spark.sparkContext.setJobGroup("advice folders", "advice folders")
+    docs = advice_json.read_advice_docs(spark, tmp_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = {s for j in status.getJobIdsForGroup("advice folders") for s in status.getJobInfo(j).stageIds}
+    assert max(status.getStageInfo(s).numTasks for s in stages if status.getStageInfo(s)) < 200  # not one for each folder
+    assert {r.path: r.recommendations for r in docs.collect()} == {f"run {i}%2F/all/a.json": str(i) if i else None for i in range(200)}
+    assert sorted(docs.collect()) == sorted(advice_json._read_by_spark(spark, tmp_dir).collect())
+
+
 def test_written_csv_files_are_bounded(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(jobs_csv, "ROWS_PER_FILE", 2)
     curated, _ = quality.curate(frame(spark, [record(record_id=i) for i in range(9)]).coalesce(1))
