@@ -1,4 +1,6 @@
 import math
+import os
+import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -81,3 +83,15 @@ def test_models_beat_baselines(spark, sf001):
         ids = [i for i in truth if truth[i][1] == level]
         recalls.append(np.mean([levels[i] == level for i in ids]))
     assert np.mean(recalls) >= 0.55
+
+
+def test_model_reads_its_records_once(spark, sf001, tmp_dir):
+    records = history.current_curated(spark, sf001).limit(500).coalesce(1)
+
+    def noted(batches):
+        tempfile.mkstemp(dir=tmp_dir)
+        yield from batches
+
+    levels = learn.risk_level_model(records.mapInArrow(noted, records.schema))
+    assert levels.count() > 0
+    assert len(os.listdir(tmp_dir)) == 1
