@@ -95,3 +95,10 @@ def test_model_reads_its_records_once(spark, sf001, tmp_dir):
     levels = learn.risk_level_model(records.mapInArrow(noted, records.schema))
     assert levels.count() > 0
     assert len(os.listdir(tmp_dir)) == 1
+
+
+def test_a_category_is_one_feature(spark, sf001):
+    train = learn.feature_frame(history.current_curated(spark, sf001), "automation_risk_score")
+    model, bins = learn.fit_features(train)
+    assert model.transform(train).first().features.size == len(learn.NUMERIC_FEATURES) + len(learn.CATEGORICAL_FEATURES)
+    assert bins > train.select("industry").distinct().count()
