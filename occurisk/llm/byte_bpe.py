@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -32,12 +33,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from occurisk.llm.packing import gather, pack, squeeze, stretch, text_blocks, typed_rows, unpack, word_buckets
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same pieces of a text that is all ASCII, for the standard library's faster engine.
+ASCII_PATTERN = r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 WHOLE = r"(?s:.+)"  # a pre-token is encoded as one piece
 PARTS = "_block long, _bucket int, _texts binary, _slots binary, _sizes binary, _data binary"
 PARTS_ARROW = {"_block": pa.int64(), "_bucket": pa.int32(), "_texts": pa.binary(), "_slots": pa.binary(), "_sizes": pa.binary(),
                "_data": pa.binary()}
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 def load_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
     """Token bytes and ranks of a vocabulary file in `folder`, by default the
     folder that TOKENIZER_DIR names."""
@@ -56,12 +67,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
     shared = spark.sparkContext.broadcast(ranks)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = regex.compile(PATTERN)
+        any_text, ascii_text = regex.compile(PATTERN), re.compile(ASCII_PATTERN)
+
+        def pieces(text: str) -> list[str]:
+            return (ascii_text if text.isascii() else any_text).findall(text)
+
         for n, block in enumerate(text_blocks(batches, block_chars)):
             number = (TaskContext.get().partitionId() << 32) + n
-            slots: dict[str, int] = {}
-            texts = [np.array([slots.setdefault(w, len(slots)) for w in pieces.findall(x.as_py() or "")], np.uint32)
-                     for x in block.column("text")]
+            slots = Numbers()
+            texts = [np.array([slots[w] for w in pieces(x.as_py() or "")], np.uint32) for x in block.column("text")]
             uses = np.bincount(np.concatenate(texts), minlength=len(slots)) if slots else np.empty(0, int)
             place = np.empty(len(slots), np.uint32)
             place[np.argsort(-uses, kind="stable")] = np.arange(len(slots), dtype=np.uint32)  # frequent words get small numbers

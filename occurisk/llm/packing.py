@@ -37,10 +37,12 @@ def stretch(data: bytes) -> bytes:
 
 def gather(flat: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the runs numbered `picks`, in that order. Run i of `flat` ends
-    before ends[i]. Returns the joined values and each picked run's length."""
-    starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-    sizes = (ends - starts)[picks]
-    shift = starts[picks] - (np.cumsum(sizes) - sizes)
+    before ends[i]. Returns the joined values and each picked run's length. Only
+    the picked runs are looked at, however many there are."""
+    picks = picks.astype(np.int64)
+    starts = np.where(picks > 0, ends[picks - 1], 0)
+    sizes = ends[picks] - starts
+    shift = starts - (np.cumsum(sizes) - sizes)
     return flat[np.arange(sizes.sum()) + np.repeat(shift, sizes)], sizes
 
 

@@ -1,8 +1,12 @@
+import itertools
 import math
 import os
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -31,7 +35,6 @@ def test_repeated_and_missing_ids_keep_their_rows(documents):
 
 
 def test_pack_round_trip():
-    import numpy as np
     for values in ([], [0], [1, 2**32 - 1, 7]):
         assert packing.unpack(packing.pack(np.array(values, np.uint32))).tolist() == values
 
@@ -80,3 +83,16 @@ def test_texts_without_letters_are_unknown(documents):
     assert found == [("1", "und", False), ("2", "und", False), ("3", "und", False), ("4", "en", True), ("4", "en", True), ("None", "de", True)]
     assert {r.lang_pred for r in language_id.identify(odd, {}).collect()} == {"und"}
     assert language_id.identify(documents([]), profiles).count() == 0
+
+
+def test_gather_looks_only_at_picked_runs():
+    ends = np.broadcast_to(np.int64(5), 1 << 40)  # far too many runs to copy; all but the first are empty
+    values, sizes = packing.gather(np.arange(5), ends, np.array([0, 7, 0], np.uint32))
+    assert values.tolist() == [*range(5)] * 2 and sizes.tolist() == [5, 0, 5]
+
+
+def test_ascii_texts_are_split_alike():
+    whole, plain = regex.compile(byte_bpe.PATTERN), re.compile(byte_bpe.ASCII_PATTERN)
+    texts = ["".join(x) for n in (1, 2) for x in itertools.product(map(chr, range(128)), repeat=n)]
+    texts += ["".join(x) for x in itertools.product("'srevldtmS 1!\n", repeat=4)]
+    assert all(plain.findall(x) == whole.findall(x) for x in texts)
