@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurisk import schema as S
-from occurisk.operators import quality, versions
+from occurisk.operators import versions
 from occurisk.session import saved
 
 LOG = "version long, folder string, compacted boolean"
@@ -64,11 +64,11 @@ def merge_files(landed: DataFrame, path: str, period: str = "month") -> int:
     began = F.date_trunc(period, versions.utc_date(S.LANDED_AT).cast("timestamp")).cast("date")
     files = landed.groupBy(S.SOURCE_FILE, began.alias("period")).agg(F.lit(1).alias("one")).drop("one")
     files = saved(files.join(merged_files(spark, path), S.SOURCE_FILE, "left_anti"), "landed-files")
-    empty = quality.curate(landed.limit(0))[0]
     for (start,) in files.select("period").distinct().orderBy("period").collect():  # one row per period
         batch = files.filter(F.col("period") == F.lit(start)).select(S.SOURCE_FILE)
         rows = landed.filter(began == F.lit(start)).join(batch, S.SOURCE_FILE, "left_semi")
-        state, rejected = versions.merge_versions(empty, rows)
+        typed = saved(versions.checked_rows(rows), "checked-rows")  # both outputs below read it
+        state, rejected = versions.merge_checked(None, typed)
         folder = f"merge-{uuid.uuid4().hex}"
         state.write.parquet(f"{path}/{folder}/rows")
         rejected.write.parquet(f"{path}/{folder}/rejected")
