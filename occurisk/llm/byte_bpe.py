@@ -36,6 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The same pieces of a text that is all ASCII, for the standard library's faster engine.
 ASCII_PATTERN = r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 WHOLE = r"(?s:.+)"  # a pre-token is encoded as one piece
+MOST_IDS = 1_000_000  # in a batch that a task returns
 PARTS = "_block long, _bucket int, _texts binary, _slots binary, _sizes binary, _data binary"
 PARTS_ARROW = {"_block": pa.int64(), "_bucket": pa.int32(), "_texts": pa.binary(), "_slots": pa.binary(), "_sizes": pa.binary(),
                "_data": pa.binary()}
@@ -76,7 +77,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
             number = (TaskContext.get().partitionId() << 32) + n
             slots = Numbers()
             texts = [np.array([slots[w] for w in pieces(x.as_py() or "")], np.uint32) for x in block.column("text")]
-            uses = np.bincount(np.concatenate(texts), minlength=len(slots)) if slots else np.empty(0, int)
+            uses = np.zeros(len(slots), np.int64)
+            for i in range(0, len(texts), 500):  # counting widens the numbers
+                uses += np.bincount(np.concatenate(texts[i:i + 500]), minlength=len(slots))
             place = np.empty(len(slots), np.uint32)
             place[np.argsort(-uses, kind="stable")] = np.arange(len(slots), dtype=np.uint32)  # frequent words get small numbers
             carried = {c: block.column(c).combine_chunks() for c in block.column_names if c != "text"}
@@ -119,19 +122,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
                 [pa.array(sizes, pa.binary()) if c == "_sizes" else pa.array(data, pa.binary()) if c == "_data" else batch.column(c) for c in names],
                 names=names)
 
-    def reassemble(block: pa.Table) -> pa.Table:
-        chunks = block.filter(pc.is_valid(block["_sizes"]))
-        texts = block.filter(pc.is_valid(block["_texts"]))
-        joined = lambda c: np.concatenate([np.empty(0, np.uint32), *(unpack(x.as_py()) for x in chunks[c])])
-        slots = np.concatenate([np.empty(0, np.uint32), *(np.cumsum(unpack(x.as_py()), dtype=np.uint32) for x in chunks["_slots"])])
-        sizes, ids = joined("_sizes").astype(np.int64), joined("_data")
-        ends = np.cumsum(sizes)
-        run = np.empty(len(slots), np.int64)
-        run[slots] = np.arange(len(slots))
-        ids_of = [gather(ids, ends, run[unpack(x.as_py())])[0].astype(np.int32) for x in texts["_texts"]]
-        offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids_of])))
-        column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids_of]), pa.int32()))
-        return pa.Table.from_arrays([*(texts[f"_keep{i}"] for i in range(len(keep))), column], names=[*keep, "ids"])
+    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from texts_of_block(pa.Table.from_batches(batches), keep)
 
     result = T.StructType([*(docs.schema[c] for c in keep), T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return (
@@ -141,6 +133,42 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
     )
 
 
+def texts_of_block(block: pa.Table, keep: Sequence[str], most: int = MOST_IDS) -> Iterator[pa.RecordBatch]:
+    """The columns `keep` and ids of a block's texts, in batches that end once
+    they hold `most` ids, as all ids of a block take several times its size."""
+    chunks = block.filter(pc.is_valid(block["_sizes"]))
+    texts = block.filter(pc.is_valid(block["_texts"]))
+    joined = lambda c: np.concatenate([np.empty(0, np.uint32), *(unpack(x.as_py()) for x in chunks[c])])
+    slots = np.concatenate([np.empty(0, np.uint32), *(np.cumsum(unpack(x.as_py()), dtype=np.uint32) for x in chunks["_slots"])])
+    sizes, ids = joined("_sizes").astype(np.int64), joined("_data")
+    ends = np.cumsum(sizes)
+    run = np.empty(len(slots), np.int64)
+    run[slots] = np.arange(len(slots))
+    start, ids_of, held = 0, [], 0
+    for end, text in enumerate(texts["_texts"], 1):
+        ids_of.append(gather(ids, ends, run[unpack(text.as_py())])[0].astype(np.int32))
+        held += len(ids_of[-1])
+        if held >= most or end == len(texts):
+            offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids_of])))
+            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids_of), pa.int32()))
+            kept = texts.slice(start, end - start)
+            yield from pa.Table.from_arrays([*(kept[f"_keep{i}"] for i in range(len(keep))), column], names=[*keep, "ids"]).to_batches()
+            start, ids_of, held = end, [], 0
+
+
+def with_bytes(batch: pa.RecordBatch, flat: np.ndarray, ends: np.ndarray, most: int = MOST_IDS) -> Iterator[pa.RecordBatch]:
+    """`batch` with decoded, in parts that end once they hold `most` ids. Token i
+    of `flat` ends before ends[i]."""
+    start, texts, held = 0, [], 0
+    for end, ids in enumerate(batch.column("ids"), 1):
+        texts.append(gather(flat, ends, ids.values.to_numpy())[0].tobytes() if ids.is_valid else None)
+        held += len(ids.values) if ids.is_valid else 0
+        if held >= most or end == len(batch):
+            yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, pa.array(texts, pa.binary())],
+                                             names=[*batch.schema.names, "decoded"])
+            start, texts, held = end, [], 0
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """`encoded` with decoded, the bytes that its `ids` stand for."""
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
@@ -152,7 +180,6 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         table = shared.value
         flat, ends = np.frombuffer(b"".join(table), np.uint8), np.cumsum([len(t) for t in table])
         for batch in batches:
-            texts = [gather(flat, ends, x.values.to_numpy())[0].tobytes() if x.is_valid else None for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+            yield from with_bytes(batch, flat, ends)
 
     return encoded.mapInArrow(join_bytes, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -28,6 +29,19 @@ def test_ids_equal_the_library(documents):
     assert byte_bpe.encode(documents([]), ranks).count() == 0
 
 
+def test_a_block_is_returned_in_small_batches():
+    words = {"_slots": [0, 1], "_sizes": [1, 2], "_data": [7, 8, 9]}
+    columns = {c: [None] * 5 + [packing.pack(np.array(v, np.uint32))] for c, v in words.items()}
+    texts = [packing.pack(np.array(x, np.uint32)) for x in ([0, 1], [], [1, 1, 0], [0], [1])]
+    block = pa.table({"_keep0": [1, 2, None, 4, 5, None], "_texts": [*texts, None], **columns})
+    batches = list(byte_bpe.texts_of_block(block, ["doc_id"], most=4))
+    assert [b.to_pydict() for b in batches] == [
+        {"doc_id": [1, 2, None], "ids": [[7, 8, 9], [], [8, 9, 8, 9, 7]]}, {"doc_id": [4, 5], "ids": [[7], [8, 9]]}]
+    flat, ends = np.frombuffer(b"abcdefghij", np.uint8), np.arange(1, 11)
+    decoded = [p.to_pydict()["decoded"] for b in batches for p in byte_bpe.with_bytes(b, flat, ends, most=3)]
+    assert decoded == [[b"hij"], [b"", b"ijijh"], [b"h", b"ij"]]
+
+
 def test_repeated_and_missing_ids_keep_their_rows(documents):
     ranks = byte_bpe.load_ranks()
     rows = byte_bpe.encode(documents([(1, "one"), (1, "two words"), (None, "one")]), ranks).collect()
