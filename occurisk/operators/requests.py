@@ -51,8 +51,9 @@ def role_coverage(requests: DataFrame, stored: DataFrame) -> DataFrame:
     given = prompt_roles(requests).withColumn("kind", F.lit("given"))
     every = stored.select(*GROUP, F.lit(None).cast("string").alias("role"), F.lit("stored").alias("kind"))
     has = lambda kind: F.max(F.col("kind") == kind).alias(kind)
-    roles = given.union(named).filter("role != ''").union(every).groupBy(*GROUP, "role").agg(has("given"), has("named"), has("stored"))
-    counts = roles.groupBy(*GROUP).agg(F.count_if("given").alias("roles_given"), F.count_if(F.col("given") & F.col("named")).alias("roles_named"),
+    roles = given.union(named).union(every).groupBy(*GROUP, "role").agg(has("given"), has("named"), has("stored"))
+    given = F.col("given") & (F.col("role") != "")  # a filter on roles would compute each of them twice
+    counts = roles.groupBy(*GROUP).agg(F.count_if(given).alias("roles_given"), F.count_if(given & F.col("named")).alias("roles_named"),
                                        F.max("stored").alias("stored"))
     return counts.filter("stored").select(*GROUP, "roles_given", "roles_named", F.try_divide("roles_named", "roles_given").alias("coverage"))
 

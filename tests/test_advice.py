@@ -2,7 +2,9 @@ import json
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
+from occurisk.functions import text
 from occurisk.operators import advice
 from occurisk.plans.advising import ADVICE_ITEMS_SQL
 from occurisk.sources import tables
@@ -102,3 +104,10 @@ def test_unknown_roles_counts_items_and_documents(spark):
     curated = spark.createDataFrame([("Nurse",), ("clerk",), ("Clerk",), (None,)], "job_role string")
     got = {r.job_key: (r["items"], r.docs) for r in advice.unknown_roles(items, curated).collect()}
     assert got == {"pilot": (3, 2), "baker": (1, 1)}
+
+
+def test_strip_removes_every_white_space_character(spark):
+    codes = spark.range(1, 0xD800).selectExpr("id", "decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE') AS c")
+    odd = codes.select("id", text.unicode_strip(F.concat("c", F.lit("a b"), "c")).alias("found"), F.col("c").rlike(rf"(?U)^{text.WS_CLASS}$").alias("white"), "c")
+    assert odd.filter("white").count() == 29
+    assert odd.filter(F.col("found") != F.when(F.col("white"), "a b").otherwise(F.concat("c", F.lit("a b"), "c"))).count() == 0

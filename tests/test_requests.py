@@ -65,3 +65,10 @@ def test_role_decisions(spark):
     stored = spark.createDataFrame(files, "file_id long, path string, run_id long, written_at timestamp, content string")
     found = {r.role: tuple(r)[1:] for r in requests.role_decisions(curated, stored).collect()}
     assert found == {"nurse": (2, 45.0, 62500.0, "retrain", "newer id", None), "lawyer": (1, 45.0, 85000.0, None, None, None)}
+
+
+def test_role_coverage_computes_each_role_once(spark):
+    asked = spark.createDataFrame([(1, "all", "{}")], "run_id long, group_key string, request string")
+    stored = spark.createDataFrame([(1, "all", "")], "run_id long, group_key string, recommendations string")
+    plan = requests.role_coverage(asked, stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"[^\p{L}\p{Nd}]+") == 2  # one for prompts and one for replies
