@@ -146,7 +146,7 @@ def curate_and_write(spark: SparkSession, raw_records: DataFrame, curated_path:
 
 
 def run_curation(spark: SparkSession, raw_path: str, curated_path: str, quarantine_path: str,
-                 on_null: str = "quarantine", multi_line: bool = True, repair_numbers: bool = False) -> DataFrame:
+                 on_null: str = "quarantine", multi_line: bool | None = None, repair_numbers: bool = False) -> DataFrame:
     """The curation job: read landed header CSV files (columns bound by
     name), write the curated and quarantine folders (replacing their
     content) and return the run metrics with the quality grade. Columns that
@@ -162,7 +162,7 @@ def run_curation(spark: SparkSession, raw_path: str, curated_path: str, quaranti
     return curate_and_write(spark, landed, curated_path, quarantine_path, on_null)
 
 
-def run_import_older(spark: SparkSession, older_path: str, curated_path: str, multi_line: bool = True) -> DataFrame:
+def run_import_older(spark: SparkSession, older_path: str, curated_path: str, multi_line: bool | None = None) -> DataFrame:
     """Take over a curated folder written with backslashes before quotes: write
     its rows as a curated folder in the present form, other columns at the end,
     and return them as read from there. The older folder stays as it is.

@@ -4,9 +4,9 @@ and quarantine outputs.
 Raw files may order their columns differently, and may carry extra columns.
 Spark's CSV reader binds columns by position, so tasks first read the header of
 each file, and no further. Then one scan takes each value from the place that
-its file's header gives it. Values may hold line breaks by default, which
-makes one task read a whole file; pass `multi_line=False` for files without
-such values, and large files are split.
+its file's header gives it. Values may hold line breaks, and then one task
+reads a whole file. A look at the lines tells whether any does; if none does,
+large files are split.
 
 Writers use a double-quote escape (RFC 4180) and keep edge spaces, so text
 with quotes, commas, tabs or padding survives a round trip; timestamps are
@@ -70,13 +70,24 @@ def column_names(header: str, escape: str) -> list[str]:
     return next(csv.reader([header.removeprefix("\ufeff")], doublequote=doubled, escapechar=None if doubled else escape))
 
 
+def has_broken_rows(spark: SparkSession, path: str, escape: str) -> bool:
+    """Whether a line of the CSV files under `path` is not a row of its own, or
+    might be read in another way when taken alone."""
+    inside = r'[^"\r]*+(?:""[^"\r]*+)*+' if escape == '"' else rf'[^"{escape * 2}\r]*+(?:{escape * 2}[^\r][^"{escape * 2}\r]*+)*+'
+    value = rf'(?:"{inside}"|[^",\r]*+)'
+    row = rf"^(?![\x00-\x0C\x0E-\x20]+\r?\z){value}(?:,{value})*+\r?\z"
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return bool(lines.agg(F.max(~F.col("value").rlike(row))).first()[0])
+
+
 def read_by_header(spark: SparkSession, path: str, columns: tuple[str, ...], others: bool = False,
-                   multi_line: bool = True, escape: str = '"') -> DataFrame:
+                   multi_line: bool | None = None, escape: str = '"') -> DataFrame:
     """Read header CSV files under `path` as text, binding `columns` by each
     file's header name. With `others`, every other named column of any file
     follows in order of name, NULL where a file lacks it. Of columns that share
     a name the first counts. Raises, naming the file, when a file lacks one of
-    `columns`. `escape` is the character before a quote inside quotes.
+    `columns`. `escape` is the character before a quote inside quotes, and
+    `multi_line` whether values hold line breaks, by default found out.
 
     The driver gets one row per layout, not per file."""
     heads = file_headers(spark, path)
@@ -91,6 +102,8 @@ def read_by_header(spark: SparkSession, path: str, columns: tuple[str, ...], oth
     wanted = [*columns, *(sorted(further.values()) if others else ())]
     if not layouts:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in wanted]))
+    if multi_line is None:
+        multi_line = has_broken_rows(spark, path, escape)
     positions = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(map(len, layouts)))])
     rows = (spark.read.schema(positions).option("header", True).option("quote", '"').option("escape", escape)
             .option("multiLine", multi_line).csv(path))

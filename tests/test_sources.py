@@ -46,6 +46,24 @@ def test_other_columns_and_escapes(spark, tmp_dir):
             ("1", "2", 'say "hi", ok', ""), ("3", "4", "", ""), ("5", "6", "", "v")]
 
 
+def test_large_files_are_split_unless_values_hold_line_breaks(spark, tmp_dir):
+    # Made-up texts: one file of rows on a line each, and files where a line alone would be read in another way.
+    plain = 'x,y\n' + ''.join(f'{i},"a ""quoted"", text"\n' for i in range(20000))
+    odd = {"break": 'x,y\n1,"two\nlines"\n', "return": "x,y\r\n1,a\rb\r\n", "blank": "x,y\n  \n1,2\n", "mark": 'x,y\n1,5" wide\n'}
+    for name, text in {"plain": plain, "windows": 'x,y\r\n1,"a, b"\r\n\r\n', **odd}.items():
+        os.makedirs(f"{tmp_dir}/{name}")
+        with open(f"{tmp_dir}/{name}/1.csv", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+        assert jobs_csv.has_broken_rows(spark, f"{tmp_dir}/{name}", '"') == (name in odd)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        back = jobs_csv.read_by_header(spark, f"{tmp_dir}/plain", ("x", "y"))
+        assert back.rdd.getNumPartitions() > 3
+        assert sorted(int(r.x) for r in back.filter(F.col("y") == 'a "quoted", text').collect()) == list(range(20000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_curation_passes_other_columns_on(spark, tmp_dir):
     raw = frame(spark, [record(record_id=1), record(record_id=2, automation_risk_score="7")])
     text = raw.select([F.col(c).cast("string") for c in S.RAW_COLUMNS])
