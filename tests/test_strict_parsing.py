@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from occurisk.functions import jsontext, numeric
 from occurisk.operators import replies
@@ -71,3 +72,8 @@ def test_bodies_are_parsed_once(spark):
 def test_numbers(spark, text, value):
     found = spark.createDataFrame([(text,)], "x string").select(numeric.parse_double("x")).first()[0]
     assert found == value or math.isnan(found) and math.isnan(value)
+
+
+def test_plain_numbers_are_not_compared_with_nan(spark):
+    plan = spark.range(1).select(numeric.parse_double(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("translate") < plan.index("lower")
