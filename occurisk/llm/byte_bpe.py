@@ -30,7 +30,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from occurisk.llm.packing import gather, pack, squeeze, stretch, text_blocks, typed_rows, unpack, word_buckets
+from occurisk.llm.packing import gather, pack, squeeze, stretch, text_blocks, tidied, typed_rows, unpack, word_buckets
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same pieces of a text that is all ASCII, for the standard library's faster engine.
@@ -67,39 +67,45 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
     buckets = word_buckets(docs)
     shared = spark.sparkContext.broadcast(ranks)
 
+    @tidied
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(text_blocks(batches, block_chars), first):
+            yield from split_block(number, block)
+            del block  # before the next is read
+
+    def split_block(number: int, block: pa.Table) -> Iterator[pa.RecordBatch]:
         any_text, ascii_text = regex.compile(PATTERN), re.compile(ASCII_PATTERN)
 
         def pieces(text: str) -> list[str]:
             return (ascii_text if text.isascii() else any_text).findall(text)
 
-        for n, block in enumerate(text_blocks(batches, block_chars)):
-            number = (TaskContext.get().partitionId() << 32) + n
-            slots = Numbers()
-            texts = [np.array([slots[w] for w in pieces(x.as_py() or "")], np.uint32) for x in block.column("text")]
-            uses = np.zeros(len(slots), np.int64)
-            for i in range(0, len(texts), 500):  # counting widens the numbers
-                uses += np.bincount(np.concatenate(texts[i:i + 500]), minlength=len(slots))
-            place = np.empty(len(slots), np.uint32)
-            place[np.argsort(-uses, kind="stable")] = np.arange(len(slots), dtype=np.uint32)  # frequent words get small numbers
-            carried = {c: block.column(c).combine_chunks() for c in block.column_names if c != "text"}
-            types = pa.schema({**PARTS_ARROW, **{c: column.type for c, column in carried.items()}})
-            rows = len(texts)
-            yield typed_rows(types, rows, _block=pa.array([number] * rows, pa.int64()),
-                        _bucket=pa.array(np.arange(rows) % buckets, pa.int32()),
-                        _texts=pa.array([pack(place[t]) for t in texts], pa.binary()),
-                        **carried)
-            words = [w.encode("utf-8", "surrogatepass") for w in slots]
-            of = np.array([zlib.crc32(w) % buckets for w in words], np.int64)
-            order = np.argsort(of, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(of[order])) + 1) if words else []:
-                part = part[np.argsort(place[part])]
-                mine, mine_at = [words[i] for i in part], place[part]
-                yield typed_rows(types, 1, _block=pa.array([number], pa.int64()), _bucket=pa.array([int(of[part[0]])], pa.int32()),
-                            _slots=pa.array([pack(np.diff(mine_at, prepend=np.uint32(0)))], pa.binary()),
-                            _sizes=pa.array([pack(np.array([len(w) for w in mine], np.uint32))], pa.binary()),
-                            _data=pa.array([squeeze(b"".join(mine))], pa.binary()))
-
+        slots = Numbers()
+        texts = [np.array([slots[w] for w in pieces(x.as_py() or "")], np.uint32) for x in block.column("text")]
+        uses = np.zeros(len(slots), np.int64)
+        for i in range(0, len(texts), 500):  # counting widens the numbers
+            uses += np.bincount(np.concatenate(texts[i:i + 500]), minlength=len(slots))
+        place = np.empty(len(slots), np.uint32)
+        place[np.argsort(-uses, kind="stable")] = np.arange(len(slots), dtype=np.uint32)  # frequent words get small numbers
+        carried = {c: block.column(c).combine_chunks() for c in block.column_names if c != "text"}
+        types = pa.schema({**PARTS_ARROW, **{c: column.type for c, column in carried.items()}})
+        rows = len(texts)
+        yield typed_rows(types, rows, _block=pa.array([number] * rows, pa.int64()),
+                    _bucket=pa.array(np.arange(rows) % buckets, pa.int32()),
+                    _texts=pa.array([pack(place[t]) for t in texts], pa.binary()),
+                    **carried)
+        words = [w.encode("utf-8", "surrogatepass") for w in slots]
+        of = np.array([zlib.crc32(w) % buckets for w in words], np.int64)
+        order = np.argsort(of, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(of[order])) + 1) if words else []:
+            part = part[np.argsort(place[part])]
+            mine, mine_at = [words[i] for i in part], place[part]
+            yield typed_rows(types, 1, _block=pa.array([number], pa.int64()), _bucket=pa.array([int(of[part[0]])], pa.int32()),
+                        _slots=pa.array([pack(np.diff(mine_at, prepend=np.uint32(0)))], pa.binary()),
+                        _sizes=pa.array([pack(np.array([len(w) for w in mine], np.uint32))], pa.binary()),
+                        _data=pa.array([squeeze(b"".join(mine))], pa.binary()))
+
+    @tidied
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("corpus", pat_str=WHOLE, mergeable_ranks=shared.value, special_tokens={})
         known: dict[bytes, list[int]] = {}
@@ -122,6 +128,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc
                 [pa.array(sizes, pa.binary()) if c == "_sizes" else pa.array(data, pa.binary()) if c == "_data" else batch.column(c) for c in names],
                 names=names)
 
+    @tidied
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from texts_of_block(pa.Table.from_batches(batches), keep)
 
@@ -176,6 +183,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         tokens[rank] = token
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
+    @tidied
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         flat, ends = np.frombuffer(b"".join(table), np.uint8), np.cumsum([len(t) for t in table])

@@ -7,7 +7,7 @@ directions, and a text belongs to the language with the highest cosine.
 
 Learning uses a bounded sample of labelled texts; every text is then compared
 in its own row, without a shuffle. Letters of any script are dealt to a fixed
-number of vectors by code point, so the trigram table has a fixed size.
+number of vectors by code point, so the tables of vectors have a fixed size.
 
 Odd rows: a text that is NULL or has no letter is `und` with score 0, and so is
 every text when nothing could be learned. Of equal cosines the language first in
@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from occurisk.llm.membership import without_keys
+from occurisk.llm.packing import tidied
 from occurisk.llm.words import set_aside, without
 from occurisk.session import saved
 
@@ -41,10 +42,12 @@ def _letter_classes() -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _trigram_vectors(seed: int = 7) -> np.ndarray:
-    letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (CLASSES, DIMS))
+def _letter_vectors(seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the pairs that begin a trigram, and of the letters that end it.
+    A table of all trigrams would be 32 times as large, in every worker."""
+    letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (CLASSES, DIMS)).astype(np.int8)
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    return (first[:, None, None] * second[None, :, None] * letters[None, None]).reshape(-1, DIMS)
+    return (first[:, None] * second).reshape(-1, DIMS), letters
 
 
 def text_vector(text: str | None) -> np.ndarray | None:
@@ -57,11 +60,14 @@ def text_vector(text: str | None) -> np.ndarray | None:
     trigrams = (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:]
     counts = np.bincount(trigrams)
     seen = np.flatnonzero(counts)
-    vector = counts[seen].astype(np.float32) @ _trigram_vectors()[seen]
+    pairs, letters = _letter_vectors()
+    vectors = pairs[seen // CLASSES] * letters[seen % CLASSES]
+    vector = counts[seen].astype(np.float32) @ vectors.astype(np.float32)
     length = np.linalg.norm(vector)
     return vector / length if length else None
 
 
+@tidied
 def _partial_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -97,6 +103,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[float]], keep: Sequence[s
     known = (known / np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-12)).astype(np.float32)
     kept = docs.columns if keep is None else list(keep)
 
+    @tidied
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, scores = [], []

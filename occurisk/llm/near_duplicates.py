@@ -45,6 +45,7 @@ from pyspark.sql import DataFrame, Window as W, functions as F
 
 from occurisk.llm.graph import components
 from occurisk.llm.membership import with_keys, without_keys
+from occurisk.llm.packing import tidied
 from occurisk.llm.words import set_aside
 from occurisk.session import saved
 
@@ -160,6 +161,7 @@ class Segments:
 def common_shingles(docs: DataFrame, size: int, sample_docs: int = 10_000, least: int = 5) -> np.ndarray:
     """Sorted hashes of the shingles that at least `least` of about
     `sample_docs` documents have. The sample bounds their number."""
+    @tidied
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shingles in shingle_sets(batch.column("text").to_pylist(), size):
@@ -179,6 +181,7 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 def _describe(size: int, percent: int, common: np.ndarray):
     """The set of each text: its size and id, its first shingles, and how many of
     them another set must have to link."""
+    @tidied
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
@@ -196,6 +199,7 @@ def _describe(size: int, percent: int, common: np.ndarray):
 
 def _cut(size: int, percent: int, common: np.ndarray):
     """The segments of the sets (set_id, text)."""
+    @tidied
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = Segments(percent, common)
         for batch in batches:

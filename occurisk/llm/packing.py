@@ -1,15 +1,28 @@
 """Blocks of texts, small binary forms for the arrays that travel between
-tasks, and lookups in arrays of runs."""
+tasks, lookups in arrays of runs, and the memory that tasks leave behind."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 
+def tidied(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """`task`, which returns freed memory to the system when it ends. A Python
+    worker outlives its tasks and would keep what the largest of them took."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # for what numpy has freed; only glibc has it
+        if trim:
+            trim(0)
+    return run
+
+
 def pack(values: np.ndarray) -> bytes:
     """A whole-number array as bytes: its length and item size, then its byte
     planes, compressed."""

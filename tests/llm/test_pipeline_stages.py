@@ -1,12 +1,17 @@
 """The stages of the corpus pipeline on small invented documents with odd rows."""
 
+import importlib.util
 import random
+import re
+import tracemalloc
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from occurisk.llm import interpolated_lm, language_id, near_duplicates
+from occurisk.llm import interpolated_lm, language_id, near_duplicates, packing
 
 OWN = ["score", "lang_pred", "size", "source_size", "target", "copies", "kept", "n_words", "_row", "component_id"]
 SYLLABLES = {"en": ["th", "er", "on", "an", "re", "he", "in", "ed"], "fr": ["eau", "que", "ai", "ou", "le", "tre", "oi", "ment"]}
@@ -62,3 +67,30 @@ def test_scores_do_not_depend_on_row_order(documents):
     one, other = ({r.doc_id: r.score for r in interpolated_lm.score(rows, held_out).collect()}
                   for rows in (docs.coalesce(1), docs.orderBy(F.desc("doc_id")).repartition(3)))
     assert one == pytest.approx(other, rel=1e-9)
+
+
+def test_language_vectors_take_little_memory():
+    spec = importlib.util.find_spec(language_id.__name__)
+    unused = importlib.util.module_from_spec(spec)  # its tables are not built yet
+    spec.loader.exec_module(unused)
+    tracemalloc.start()
+    unused.text_vector("some words")
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 10_000_000
+
+
+def test_ended_task_leaves_no_freed_memory():
+    last = []
+
+    def task(batches):
+        arrays = [np.ones(12_000) for _ in range(1500)]  # 144 MB
+        last.append(arrays[-1])  # what is freed below it stays with the process
+        yield from batches
+
+    def memory():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1000
+
+    before = memory()
+    assert list(packing.tidied(task)(iter([1, 2]))) == [1, 2]
+    assert memory() - before < 70
